@@ -231,3 +231,54 @@ def top_customers_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.daily_sales(store_tables(spark, data_dir))
+
+
+# ---------------------------------------------------------------- monitoring
+
+
+def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import monitoring as M
+
+    return M.duplicate_deliveries(export_lines(spark, data_dir))
+
+
+def ragged_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import monitoring as M
+
+    return M.ragged_export_rows(read_wide_orders(spark, data_dir))
+
+
+def late_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import monitoring as M
+
+    return M.late_export_files(export_lines(spark, data_dir))
+
+
+def new_customers_in_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import monitoring as M
+
+    return M.new_customers_in_exports(read_wide_orders(spark, data_dir), store_tables(spark, data_dir))
+
+
+def customer_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import monitoring as M
+
+    return M.customer_name_variants(read_wide_orders(spark, data_dir))
+
+
+def export_price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import monitoring as M
+
+    return M.export_price_drift(_load(spark, data_dir), store_tables(spark, data_dir))
+
+
+def duplicate_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import monitoring as M
+
+    return M.duplicate_customer_names(store_tables(spark, data_dir))
+
+
+def product_price_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import monitoring as M
+
+    return M.product_price_variants(store_tables(spark, data_dir))
