@@ -282,3 +282,84 @@ def product_price_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     from salesmart.plans import monitoring as M
 
     return M.product_price_variants(store_tables(spark, data_dir))
+
+
+# ----------------------------------------------------------------- analytics
+
+
+def customer_order_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import analytics as A
+
+    return A.customer_order_span(store_tables(spark, data_dir))
+
+
+def customer_order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import analytics as A
+
+    return A.customer_order_gaps(store_tables(spark, data_dir))
+
+
+def running_customer_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import analytics as A
+
+    return A.running_customer_total(store_tables(spark, data_dir))
+
+
+def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import analytics as A
+
+    return A.customer_rfm(store_tables(spark, data_dir))
+
+
+def quarter_over_quarter_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import analytics as A
+
+    return A.quarter_over_quarter_growth(store_tables(spark, data_dir))
+
+
+def yearly_customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import analytics as A
+
+    return A.yearly_customer_retention(store_tables(spark, data_dir))
+
+
+def product_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import analytics as A
+
+    return A.product_pair_counts(store_tables(spark, data_dir))
+
+
+def monthly_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import analytics as A
+
+    return A.monthly_sales_forecast(store_tables(spark, data_dir))
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import analytics as A
+
+    return A.customer_segments(store_tables(spark, data_dir))
+
+
+def customer_entity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans.entities import customer_entity_groups as groups
+
+    return groups(store_tables(spark, data_dir))
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import approx as P
+
+    return P.approx_distinct_customers_by_month(store_tables(spark, data_dir))
+
+
+def approx_line_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import approx as P
+
+    return P.approx_line_amount_quantiles(store_tables(spark, data_dir))
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import approx as P
+
+    return P.approx_top_products(store_tables(spark, data_dir))
