@@ -123,6 +123,16 @@ def exports_region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.region_totals(_load(spark, data_dir).tables())
 
 
+def resolve_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store CustomerID of every export line, resolved by name."""
+    return N.resolve_customer_keys(read_wide_orders(spark, data_dir), store_tables(spark, data_dir).customer)
+
+
+def resolve_product_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store ProductID of every packed order line, resolved by name."""
+    return N.resolve_product_keys(unnest_order_lines(spark, data_dir), store_tables(spark, data_dir).product)
+
+
 # --------------------------------------------------------------- store tools
 
 
@@ -363,3 +373,50 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     from salesmart.plans import approx as P
 
     return P.approx_top_products(store_tables(spark, data_dir))
+
+
+# ------------------------------------------------------------------- streams
+
+
+def _stream_source(data_dir: str) -> str:
+    # A glob, so the file source treats the landed table as files to pick up.
+    return f"{data_dir.rstrip('/')}/order_exports*.parquet"
+
+
+def stream_export_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.streaming import exports as STREAM
+
+    return STREAM.export_load_stream(spark, _stream_source(data_dir), scratch_dir(spark, "stream-load"))
+
+
+def stream_region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.streaming import exports as STREAM
+
+    return STREAM.region_totals_stream(spark, _stream_source(data_dir), scratch_dir(spark, "stream-regions"))
+
+
+def stream_daily_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.streaming import exports as STREAM
+
+    return STREAM.daily_quantities_stream(spark, _stream_source(data_dir), scratch_dir(spark, "stream-daily"))
+
+
+def stream_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.streaming import exports as STREAM
+
+    return STREAM.reject_counts_stream(spark, _stream_source(data_dir), scratch_dir(spark, "stream-rejects"))
+
+
+def stream_late_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.streaming import exports as STREAM
+
+    return STREAM.late_window_totals_stream(spark, _stream_source(data_dir), scratch_dir(spark, "stream-late"))
+
+
+def merge_export_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the export lines into a copy of the store; row counts of the updated tables."""
+    from salesmart.plans.merge import merge_export_batch as merge
+
+    root = scratch_dir(spark, "merge")
+    return merge(spark, store_tables(spark, data_dir), export_lines(spark, data_dir),
+                 f"{root}/store", f"{root}/merged_lines.parquet")

@@ -342,3 +342,22 @@ def normalize_exports(
     if bad:
         raise RuntimeError(f"written store violates constraints: {[r.asDict() for r in bad]}")
     return row_counts(spark, written)
+
+
+# -------------------------------------------------- resolving against a store
+
+
+def resolve_customer_keys(wide: DataFrame, customers: DataFrame) -> DataFrame:
+    """Store CustomerID of each export line by name key, the highest ID of the name; null when unknown."""
+    lookup = highest_id_lookup(customers, store_name_key("FirstName", "LastName"), "CustomerID", key_name="_key")
+    return (
+        wide.select(*LINE_KEY, line_name_key("Name").alias("_key"))
+        .join(lookup, "_key", "left")
+        .select(*LINE_KEY, "CustomerID")
+    )
+
+
+def resolve_product_keys(order_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Store ProductID of each packed order line by exact name, the highest ID; null when unknown."""
+    lookup = highest_id_lookup(products, "ProductName", "ProductID")
+    return order_lines.join(lookup, "ProductName", "left").select(*LINE_KEY, "Position", "ProductID")

@@ -182,3 +182,89 @@ JOIN countries n ON n.CountryID = c.CountryID
 JOIN regions r ON r.RegionID = n.RegionID
 GROUP BY r.RegionID, r.Region
 ORDER BY sum(CAST(p.ProductUnitPrice AS DECIMAL(18,4)) * CAST(o.QuantityOrdered AS DECIMAL(18,0))) DESC, r.Region"""
+
+RESOLVE_KEYS = f"""WITH {_WIDE},
+store AS (SELECT trim(FirstName || ' ' || LastName) AS k, max(CustomerID) AS CustomerID FROM dim_customer GROUP BY 1)
+SELECT w.SourceFile, w.LineNo, s.CustomerID
+FROM wide w LEFT JOIN store s ON s.k = array_to_string({_TOKENS}, ' ')
+"""
+
+RESOLVE_PRODUCT_KEYS = f"""WITH {_WIDE},
+store AS (SELECT ProductName, max(ProductID) AS ProductID FROM dim_product GROUP BY 1),
+pieces AS (SELECT SourceFile, LineNo, CAST(i AS BIGINT) AS Position, ProductName[i] AS ProductName
+           FROM accepted, range(1, least(len(ProductName), len(QuantityOrdered), len(OrderDate)) + 1) t(i))
+SELECT p.SourceFile, p.LineNo, p.Position, s.ProductID
+FROM pieces p LEFT JOIN store s ON s.ProductName = p.ProductName
+"""
+
+ASSIGN_DENSE_KEYS = """
+SELECT OrderID, row_number() OVER (ORDER BY OrderDate, OrderID) AS LineNumber FROM order_detail
+"""
+
+# Store tables with their columns, in declaration order (first column is the key).
+_STORE_COLUMNS = {
+    "dim_region": ["RegionID", "Region"],
+    "dim_country": ["CountryID", "Country", "RegionID"],
+    "dim_category": ["ProductCategoryID", "ProductCategory", "ProductCategoryDescription"],
+    "dim_customer": ["CustomerID", "FirstName", "LastName", "Address", "City", "CountryID"],
+    "dim_product": ["ProductID", "ProductName", "ProductUnitPrice", "ProductCategoryID"],
+    "order_detail": ["OrderID", "CustomerID", "ProductID", "OrderDate", "QuantityOrdered"],
+}
+_FOREIGN_KEYS = [
+    ("dim_country", "RegionID", "dim_region"),
+    ("dim_customer", "CountryID", "dim_country"),
+    ("dim_product", "ProductCategoryID", "dim_category"),
+    ("order_detail", "CustomerID", "dim_customer"),
+    ("order_detail", "ProductID", "dim_product"),
+]
+
+
+def _constraint_checks() -> str:
+    parts = []
+    for table, (key, *others) in _STORE_COLUMNS.items():
+        parts.append(
+            f"""SELECT '{table}' AS "Table", 'primary key' AS "Constraint",
+       CAST((SELECT count(*) FROM {table} WHERE {key} IS NULL)
+          + (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM {table} WHERE {key} IS NOT NULL
+                                              GROUP BY {key} HAVING count(*) > 1)) AS BIGINT) AS Violations"""
+        )
+        for column in others:
+            parts.append(
+                f"""SELECT '{table}', 'not null {column}', CAST(count(*) AS BIGINT) FROM {table} WHERE {column} IS NULL"""
+            )
+    for child, column, parent in _FOREIGN_KEYS:
+        parent_key = _STORE_COLUMNS[parent][0]
+        parts.append(
+            f"""SELECT '{child}', 'foreign key {column}', CAST(count(*) AS BIGINT) FROM {child}
+WHERE {column} IS NOT NULL AND {column} NOT IN (SELECT {parent_key} FROM {parent} WHERE {parent_key} IS NOT NULL)"""
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_CONSTRAINTS = _constraint_checks()
+
+STORE_ROW_COUNTS = "\nUNION ALL\n".join(
+    f"""SELECT '{table}' AS "Table", count(*) AS "Rows" FROM {table}""" for table in _STORE_COLUMNS
+)
+
+DAILY_QUANTITIES = f"""WITH {_TABLES}
+SELECT OrderDate, count(*) AS Lines, CAST(sum(QuantityOrdered) AS BIGINT) AS Quantity FROM orders GROUP BY 1"""
+
+REJECT_COUNTS = f"""WITH {_TABLES}
+SELECT Step, Reason, count(*) AS Rejects FROM rejects GROUP BY 1, 2"""
+
+LATE_WINDOW_TOTALS = f"""WITH {_WIDE},
+arrivals AS (SELECT ReceivedAt, lag(ReceivedAt) OVER (ORDER BY ReceivedAt) - INTERVAL 30 DAY AS wm
+             FROM (SELECT DISTINCT ReceivedAt FROM wide)),
+pieces AS (
+  SELECT a.ReceivedAt, {_quantity('a.QuantityOrdered[i]')} AS q, {_date('a.OrderDate[i]')} AS d
+  FROM accepted a, range(1, least(len(a.ProductName), len(a.QuantityOrdered), len(a.OrderDate)) + 1) t(i)),
+flagged AS (
+  SELECT p.q, p.d, (w.wm IS NOT NULL AND p.d < CAST(w.wm AS DATE)) AS late
+  FROM pieces p JOIN arrivals w ON w.ReceivedAt = p.ReceivedAt
+  WHERE p.q IS NOT NULL AND p.d IS NOT NULL)
+SELECT CAST(date_trunc('month', d) AS DATE) AS Month,
+       count(*) FILTER (WHERE NOT late) AS OnTimeLines,
+       CAST(coalesce(sum(q) FILTER (WHERE NOT late), 0) AS BIGINT) AS OnTimeQuantity,
+       count(*) FILTER (WHERE late) AS LateLines
+FROM flagged GROUP BY 1"""
