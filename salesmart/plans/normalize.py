@@ -39,6 +39,7 @@ from salesmart.operators.dense_keys import assign_dense_keys
 from salesmart.operators.lookups import highest_id_lookup
 from salesmart.operators.unnest import unnest_parallel_lists
 from salesmart.schema import LINE_KEY, LOAD_TABLE_NAMES, StoreTables
+from salesmart.session import materialize
 from salesmart.sources.exports import is_short_line, read_wide_orders, split_lists
 from salesmart.sources.store import read_table, write_store
 
@@ -129,10 +130,29 @@ class NormalizedLoad:
         """Wide records, one per delivered line."""
         return read_wide_orders(self.exports)
 
+    @cached_property
+    def people(self) -> DataFrame:
+        """Distinct (FirstName, LastName, Address, City, Country, Region) tuples.
+
+        Region, Country and Customer are all distinct projections of these,
+        so the lines are scanned once for the three of them.
+        """
+        tokens = name_tokens("Name")
+        return materialize(
+            self.lines.select(
+                first_name(tokens).alias("FirstName"),
+                last_name(tokens).alias("LastName"),
+                "Address",
+                "City",
+                "Country",
+                "Region",
+            ).distinct()
+        )
+
     # --- Region
     @cached_property
     def region(self) -> DataFrame:
-        regions = self.lines.select("Region").distinct()
+        regions = self.people.select("Region").distinct()
         return assign_dense_keys(regions, ["Region"], "RegionID").select("RegionID", "Region")
 
     @cached_property
@@ -142,7 +162,7 @@ class NormalizedLoad:
     # --- Country
     @cached_property
     def country(self) -> DataFrame:
-        pairs = self.lines.select("Country", "Region").distinct()
+        pairs = self.people.select("Country", "Region").distinct()
         numbered = assign_dense_keys(pairs, ["Country", "Region"], "CountryID")
         return numbered.join(self.region_lookup, "Region").select("CountryID", "Country", "RegionID")
 
@@ -153,14 +173,7 @@ class NormalizedLoad:
     # --- Customer
     @cached_property
     def customer(self) -> DataFrame:
-        tokens = name_tokens("Name")
-        people = self.lines.select(
-            first_name(tokens).alias("FirstName"),
-            last_name(tokens).alias("LastName"),
-            "Address",
-            "City",
-            "Country",
-        ).distinct()
+        people = self.people.select("FirstName", "LastName", "Address", "City", "Country").distinct()
         numbered = assign_dense_keys(
             people, ["FirstName", "LastName", "Address", "City", "Country"], "CustomerID"
         )
@@ -248,7 +261,8 @@ class NormalizedLoad:
             .when(F.col("OrderDate").isNull(), "bad_date")
             .when(F.col("ProductID").isNull(), "unknown_product")
         )
-        return resolved.withColumn("Reason", reason)
+        # Written once: both the order lines and the rejects read it.
+        return materialize(resolved.withColumn("Reason", reason))
 
     @cached_property
     def order_detail(self) -> DataFrame:

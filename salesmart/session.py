@@ -48,4 +48,10 @@ def materialize(df: DataFrame) -> DataFrame:
     range exchange may split rows differently).
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Without the cache, the checkpoint write would compute the plan a second
+    # time after the job that evaluates it.
+    df = df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

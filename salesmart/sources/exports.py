@@ -18,7 +18,22 @@ from salesmart.schema import EXPORT_SCHEMA, LINE_KEY, LIST_FIELDS, PAYLOAD_FIELD
 
 def read_export_table(spark: SparkSession, path: str) -> DataFrame:
     """Landed export lines stored as Parquet, read with the fixed schema."""
-    return spark.read.schema(EXPORT_SCHEMA).parquet(path)
+    return spread_lines(spark.read.schema(EXPORT_SCHEMA).parquet(path))
+
+
+def spread_lines(df: DataFrame) -> DataFrame:
+    """Spread export lines over all task slots when the scan gives fewer partitions.
+
+    An export line carries a customer's packed order lines, so a Parquet row
+    group holds few, heavy rows and a small landing can arrive as a single
+    split. Round-robin spreading (not hashing on a key, so no key or group of
+    copies can gather in one task) lets the parsing and unnesting run in
+    parallel; a scan that already has enough splits is left alone.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
