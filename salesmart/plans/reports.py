@@ -62,13 +62,10 @@ def _customers_named(store: StoreTables, name: str) -> DataFrame:
 
 def customer_order_lines(store: StoreTables, name: str) -> DataFrame:
     """Every order line of the customer a name resolves to (its highest CustomerID)."""
-    target = (
-        _customers_named(store, name)
-        .agg(F.max("CustomerID").alias("CustomerID"))
-        .where(F.col("CustomerID").isNotNull())
-    )
-    # At most one row: a global aggregate.
-    lines = store.order_detail.join(F.broadcast(target), "CustomerID")
+    # A scalar subquery: the filter reaches the Parquet scan, so row groups
+    # whose CustomerID range excludes the customer are skipped.
+    target = _customers_named(store, name).agg(F.max("CustomerID")).scalar()
+    lines = store.order_detail.where(F.col("CustomerID") == target)
     people = store.customer.select("CustomerID", display_name("FirstName", "LastName").alias("Name"))
     return (
         lines.join(store.product.select("ProductID", "ProductName", "ProductUnitPrice"), "ProductID")
