@@ -420,3 +420,22 @@ def merge_export_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_dir(spark, "merge")
     return merge(spark, store_tables(spark, data_dir), export_lines(spark, data_dir),
                  f"{root}/store", f"{root}/merged_lines.parquet")
+
+
+# ------------------------------------------------------------- further jobs
+
+
+def export_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import monitoring as M
+
+    return M.export_file_summary(_load(spark, data_dir))
+
+
+def category_share_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.category_share_by_region(store_tables(spark, data_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import analytics as A
+
+    return A.customer_cohort_retention(store_tables(spark, data_dir))

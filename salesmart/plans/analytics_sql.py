@@ -68,3 +68,12 @@ FROM b x JOIN b y ON x.CustomerID = y.CustomerID AND x.OrderDate = y.OrderDate A
 GROUP BY 1, 2
 HAVING count(*) >= 20
 """
+
+CUSTOMER_COHORT_RETENTION = """
+WITH a AS (SELECT DISTINCT CustomerID, year(OrderDate) * 4 + quarter(OrderDate) - 1 AS q FROM order_detail),
+f AS (SELECT CustomerID, min(q) AS cohort FROM a GROUP BY 1),
+c AS (SELECT f.cohort, a.q - f.cohort AS since, count(*) AS n FROM a JOIN f USING (CustomerID) GROUP BY 1, 2)
+SELECT CAST(c.cohort // 4 AS BIGINT) AS CohortYear, CAST(c.cohort % 4 + 1 AS BIGINT) AS CohortQuarter,
+       CAST(c.since AS BIGINT) AS QuartersSince, c.n AS Customers, c.n / s.n AS Share
+FROM c JOIN c s ON s.cohort = c.cohort AND s.since = 0
+"""

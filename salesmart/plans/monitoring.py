@@ -145,3 +145,38 @@ def product_price_variants(store: StoreTables) -> DataFrame:
         )
         .where(F.col("Rows") >= 2)
     )
+
+
+def export_file_summary(load: NormalizedLoad) -> DataFrame:
+    """Per export file: arrival, lines, short lines, accepted order lines and rejected elements.
+
+    Every count is over distinct (SourceFile, LineNo) lines, so a file
+    delivered twice is counted once.
+    """
+    lines = load.wide.groupBy("SourceFile").agg(
+        F.max("ReceivedAt").alias("ReceivedAt"),
+        F.count(F.lit(1)).alias("Lines"),
+        F.count(F.when(is_short_line(), 1)).alias("ShortLines"),
+    )
+    accepted_lines = (
+        load.order_positions.where(F.col("Reason").isNull())
+        .groupBy("SourceFile")
+        .agg(F.count(F.lit(1)).alias("OrderLines"))
+    )
+    rejected = (
+        load.rejects.where(F.col("Step") != "line")
+        .groupBy("SourceFile")
+        .agg(F.count(F.lit(1)).alias("RejectedElements"))
+    )
+    return (
+        lines.join(accepted_lines, "SourceFile", "left")
+        .join(rejected, "SourceFile", "left")
+        .select(
+            "SourceFile",
+            "ReceivedAt",
+            "Lines",
+            "ShortLines",
+            F.coalesce("OrderLines", F.lit(0)).alias("OrderLines"),
+            F.coalesce("RejectedElements", F.lit(0)).alias("RejectedElements"),
+        )
+    )

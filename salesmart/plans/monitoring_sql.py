@@ -79,3 +79,20 @@ FROM dim_product
 GROUP BY ProductName
 HAVING count(*) >= 2
 """
+
+EXPORT_FILE_SUMMARY = f"""WITH {_TABLES},
+per_file AS (
+  SELECT SourceFile, max(ReceivedAt) AS ReceivedAt, count(*) AS Lines,
+         count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM accepted a
+                                            WHERE a.SourceFile = w.SourceFile AND a.LineNo = w.LineNo)) AS ShortLines
+  FROM wide w GROUP BY SourceFile),
+accepted_orders AS (
+  SELECT SourceFile, count(*) AS n FROM order_pieces
+  WHERE Quantity IS NOT NULL AND OrderDay IS NOT NULL
+    AND ProductName IN (SELECT ProductName FROM product_lookup)
+  GROUP BY SourceFile),
+rejected AS (SELECT SourceFile, count(*) AS n FROM rejects WHERE Step <> 'line' GROUP BY SourceFile)
+SELECT f.SourceFile, f.ReceivedAt, f.Lines, f.ShortLines, coalesce(o.n, 0) AS OrderLines,
+       coalesce(r.n, 0) AS RejectedElements
+FROM per_file f LEFT JOIN accepted_orders o USING (SourceFile) LEFT JOIN rejected r USING (SourceFile)
+"""

@@ -387,3 +387,24 @@ def daily_sales(store: StoreTables) -> DataFrame:
             rounded(F.sum(AMOUNT), 2).alias("Total"),
         )
     )
+
+
+def category_share_by_region(store: StoreTables) -> DataFrame:
+    """Each product category's sales in every region and its share of the region's sales."""
+    pairs = (
+        _product_quantities(store, "CustomerID")
+        .join(store.category.select("ProductCategoryID", "ProductCategory"), "ProductCategoryID")
+        .groupBy("CustomerID", "ProductCategory")
+        .agg(F.sum(AMOUNT).alias(AMOUNT))
+        .join(_customer_geography(store), "CustomerID")
+        .groupBy("Region", "ProductCategory")
+        .agg(F.sum(AMOUNT).alias(AMOUNT))
+    )
+    # One row per category of the region reaches each window partition.
+    region_total = F.sum(AMOUNT).over(Window.partitionBy("Region"))
+    return pairs.select(
+        "Region",
+        "ProductCategory",
+        rounded(AMOUNT, 2).alias("Total"),
+        (F.col(AMOUNT).cast("double") / region_total.cast("double")).alias("Share"),
+    )

@@ -236,3 +236,18 @@ SELECT o.OrderDate, count(*) AS Lines, CAST(sum(o.QuantityOrdered) AS BIGINT) AS
 FROM order_detail o JOIN dim_product p ON p.ProductID = o.ProductID
 GROUP BY o.OrderDate
 """
+
+CATEGORY_SHARE_BY_REGION = f"""
+WITH t AS (
+  SELECT r.Region, k.ProductCategory, sum({_AMOUNT}) AS amount
+  FROM order_detail o
+  JOIN dim_product p ON p.ProductID = o.ProductID
+  JOIN dim_category k ON k.ProductCategoryID = p.ProductCategoryID
+  JOIN dim_customer c ON c.CustomerID = o.CustomerID
+  JOIN dim_country n ON n.CountryID = c.CountryID
+  JOIN dim_region r ON r.RegionID = n.RegionID
+  GROUP BY 1, 2)
+SELECT Region, ProductCategory, CAST(round(amount, 2) AS DOUBLE) AS Total,
+       CAST(amount AS DOUBLE) / CAST(sum(amount) OVER (PARTITION BY Region) AS DOUBLE) AS Share
+FROM t
+"""

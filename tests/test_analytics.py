@@ -24,6 +24,7 @@ CASES = {
     "quarter_over_quarter_growth": (A.quarter_over_quarter_growth, Q.QUARTER_OVER_QUARTER_GROWTH),
     "yearly_customer_retention": (A.yearly_customer_retention, Q.YEARLY_CUSTOMER_RETENTION),
     "product_pair_counts": (A.product_pair_counts, Q.PRODUCT_PAIR_COUNTS),
+    "customer_cohort_retention": (A.customer_cohort_retention, Q.CUSTOMER_COHORT_RETENTION),
 }
 
 

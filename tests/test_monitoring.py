@@ -32,6 +32,7 @@ CASES = {
     "export_price_drift": (
         lambda s, f: M.export_price_drift(NormalizedLoad(_exports(s, f)), load_store(s, f)), Q.EXPORT_PRICE_DRIFT,
     ),
+    "export_file_summary": (lambda s, f: M.export_file_summary(NormalizedLoad(_exports(s, f))), Q.EXPORT_FILE_SUMMARY),
     "duplicate_customer_names": (lambda s, f: M.duplicate_customer_names(load_store(s, f)), Q.DUPLICATE_CUSTOMER_NAMES),
     "product_price_variants": (lambda s, f: M.product_price_variants(load_store(s, f)), Q.PRODUCT_PRICE_VARIANTS),
 }

@@ -35,6 +35,7 @@ CASES = {
     "top_products_per_category": (R.top_products_per_category, Q.TOP_PRODUCTS_PER_CATEGORY, False),
     "top_customers_per_region": (R.top_customers_per_region, Q.TOP_CUSTOMERS_PER_REGION, False),
     "daily_sales": (R.daily_sales, Q.DAILY_SALES, False),
+    "category_share_by_region": (R.category_share_by_region, Q.CATEGORY_SHARE_BY_REGION, False),
 }
 
 
