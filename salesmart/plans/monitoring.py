@@ -95,12 +95,7 @@ def customer_name_variants(wide: DataFrame) -> DataFrame:
 
 def export_price_drift(load: NormalizedLoad, store: StoreTables) -> DataFrame:
     """Products whose exported prices differ from the price the store resolves the name to."""
-    triples = (
-        load.product_pieces(accepted(load.wide))
-        .where(F.col("Price").isNotNull())
-        .join(load.category_lookup.select("ProductCategory"), "ProductCategory", "left_semi")
-        .select("ProductName", "Price")
-    )
+    triples = load.product_triples.select("ProductName", "Price")
     store_price = store.product.groupBy("ProductName").agg(
         F.max_by("ProductUnitPrice", "ProductID").alias("StorePrice")
     )

@@ -13,9 +13,8 @@ Tables and their natural keys, numbered 1..n in binary (code point) order:
 Names resolve through lookups that keep the highest ID of a name. Lines with
 a missing field are short and rejected whole; a packed element is rejected
 when its price, quantity or date does not parse, or its category or product
-is unknown. Dimensions are distinct sets, so they are built from all delivered
-lines without de-duplication (a repeated delivery adds no new value); order
-lines and rejects are counted once per (SourceFile, LineNo).
+is unknown. A line delivered more than once counts once per
+(SourceFile, LineNo).
 """
 
 from __future__ import annotations
@@ -38,9 +37,9 @@ from salesmart.operators.constraints import check_constraints
 from salesmart.operators.dense_keys import assign_dense_keys
 from salesmart.operators.lookups import highest_id_lookup
 from salesmart.operators.unnest import unnest_parallel_lists
-from salesmart.schema import LINE_KEY, LOAD_TABLE_NAMES, StoreTables
+from salesmart.schema import LINE_KEY, LIST_FIELDS, LOAD_TABLE_NAMES, StoreTables
 from salesmart.session import materialize
-from salesmart.sources.exports import is_short_line, read_wide_orders, split_lists
+from salesmart.sources.exports import is_short_line, read_wide_orders
 from salesmart.sources.store import read_table, write_store
 
 REJECT_COLUMNS = ["SourceFile", "LineNo", "Step", "Position", "Reason"]
@@ -113,18 +112,15 @@ class NormalizedLoad:
     """All tables, lookups and rejects of one load, as lazy DataFrames.
 
     ``exports`` are export lines (``EXPORT_SCHEMA``); repeated deliveries of a
-    line may be present. Each property is built on first use; dense numbering
-    writes its sorted input to the checkpoint folder at that point.
+    line may be present and count once. The packed lists are exploded and
+    parsed in a single pass (``positions``), written once and read by every
+    step. Each property is built on first use; dense numbering writes its
+    input to the checkpoint folder at that point.
     """
 
     exports: DataFrame
 
     # --- inputs
-    @cached_property
-    def lines(self) -> DataFrame:
-        """Accepted wide records of all deliveries (for distinct dimension values)."""
-        return accepted(split_lists(self.exports))
-
     @cached_property
     def wide(self) -> DataFrame:
         """Wide records, one per delivered line."""
@@ -139,7 +135,7 @@ class NormalizedLoad:
         """
         tokens = name_tokens("Name")
         return materialize(
-            self.lines.select(
+            accepted(self.wide).select(
                 first_name(tokens).alias("FirstName"),
                 last_name(tokens).alias("LastName"),
                 "Address",
@@ -149,6 +145,55 @@ class NormalizedLoad:
             ).distinct()
         )
 
+    @cached_property
+    def positions(self) -> DataFrame:
+        """Every packed position of every accepted line, parsed once.
+
+        A position p belongs to the category step when p is within both the
+        category and description lists, to the product step when within the
+        name, category and price lists, and to the order step when within the
+        name, quantity and date lists; positions past a step's shortest list
+        are ignored by that step.
+        """
+        lines = accepted(self.wide)
+        in_category = F.least(F.size("ProductCategory"), F.size("ProductCategoryDescription"))
+        in_product = F.least(F.size("ProductName"), F.size("ProductCategory"), F.size("ProductUnitPrice"))
+        in_order = F.least(F.size("ProductName"), F.size("QuantityOrdered"), F.size("OrderDate"))
+        last = F.greatest(in_category, in_product, in_order)
+        exploded = lines.select(
+            "SourceFile",
+            "LineNo",
+            "ReceivedAt",
+            line_name_key("Name").alias("_name_key"),
+            in_category.alias("_in_category"),
+            in_product.alias("_in_product"),
+            in_order.alias("_in_order"),
+            *LIST_FIELDS,
+            F.explode(F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>")))
+            .alias("Position"),
+        )
+        def piece(name: str) -> F.Column:
+            return F.get(F.col(name), F.col("Position") - 1)
+
+        return materialize(
+            exploded.select(
+                "SourceFile",
+                "LineNo",
+                "ReceivedAt",
+                "_name_key",
+                F.col("Position").cast("bigint").alias("Position"),
+                (F.col("Position") <= F.col("_in_category")).alias("_category_step"),
+                (F.col("Position") <= F.col("_in_product")).alias("_product_step"),
+                (F.col("Position") <= F.col("_in_order")).alias("_order_step"),
+                piece("ProductName").alias("ProductName"),
+                piece("ProductCategory").alias("ProductCategory"),
+                piece("ProductCategoryDescription").alias("ProductCategoryDescription"),
+                parse_price(piece("ProductUnitPrice")).alias("Price"),
+                parse_quantity(piece("QuantityOrdered")).alias("QuantityOrdered"),
+                parse_order_date(piece("OrderDate")).alias("OrderDate"),
+            )
+        )
+
     # --- Region
     @cached_property
     def region(self) -> DataFrame:
@@ -190,9 +235,11 @@ class NormalizedLoad:
     # --- ProductCategory
     @cached_property
     def category(self) -> DataFrame:
-        pairs = unnest_parallel_lists(
-            self.lines, ["ProductCategory", "ProductCategoryDescription"]
-        ).select("ProductCategory", "ProductCategoryDescription").distinct()
+        pairs = (
+            self.positions.where("_category_step")
+            .select("ProductCategory", "ProductCategoryDescription")
+            .distinct()
+        )
         numbered = assign_dense_keys(
             pairs, ["ProductCategory", "ProductCategoryDescription"], "ProductCategoryID"
         )
@@ -203,20 +250,20 @@ class NormalizedLoad:
         return highest_id_lookup(self.category, "ProductCategory", "ProductCategoryID")
 
     # --- Product
-    def product_pieces(self, wide: DataFrame) -> DataFrame:
-        """(name, parsed price, category) per position of each record."""
-        pieces = unnest_parallel_lists(
-            wide, ["ProductName", "ProductCategory", "ProductUnitPrice"], keep=LINE_KEY
+    @cached_property
+    def product_pieces(self) -> DataFrame:
+        """(name, parsed price, category) of each product-step position, with its category's ID."""
+        return (
+            self.positions.where("_product_step")
+            .select(*LINE_KEY, "Position", "ProductName", "ProductCategory", "Price")
+            .join(self.category_lookup, "ProductCategory", "left")
         )
-        return pieces.withColumn("Price", parse_price(F.col("ProductUnitPrice")))
 
     @cached_property
     def product_triples(self) -> DataFrame:
-        """Valid (name, price, category) triples with a known category, all deliveries."""
-        return (
-            self.product_pieces(self.lines)
-            .where(F.col("Price").isNotNull())
-            .join(self.category_lookup, "ProductCategory")
+        """Valid (name, price, category) triples with a known category."""
+        return self.product_pieces.where(
+            F.col("Price").isNotNull() & F.col("ProductCategoryID").isNotNull()
         )
 
     @cached_property
@@ -239,37 +286,24 @@ class NormalizedLoad:
     # --- OrderDetail
     @cached_property
     def order_positions(self) -> DataFrame:
-        """Order-line pieces of each delivered line, typed, with their product resolved."""
-        pieces = unnest_parallel_lists(
-            accepted(self.wide),
-            ["ProductName", "QuantityOrdered", "OrderDate"],
-            keep=["SourceFile", "LineNo", "ReceivedAt", "Name"],
+        """Order-step positions, typed, with their product resolved and the reason a position fails."""
+        resolved = (
+            self.positions.where("_order_step")
+            .select("SourceFile", "LineNo", "ReceivedAt", "_name_key", "Position", "ProductName",
+                    "QuantityOrdered", "OrderDate")
+            .join(self.product_lookup, "ProductName", "left")
         )
-        typed = pieces.select(
-            "SourceFile",
-            "LineNo",
-            "ReceivedAt",
-            "Name",
-            "Position",
-            "ProductName",
-            parse_quantity(F.col("QuantityOrdered")).alias("QuantityOrdered"),
-            parse_order_date(F.col("OrderDate")).alias("OrderDate"),
-        )
-        resolved = typed.join(self.product_lookup, "ProductName", "left")
         reason = (
             F.when(F.col("QuantityOrdered").isNull(), "bad_quantity")
             .when(F.col("OrderDate").isNull(), "bad_date")
             .when(F.col("ProductID").isNull(), "unknown_product")
         )
-        # Written once: both the order lines and the rejects read it.
-        return materialize(resolved.withColumn("Reason", reason))
+        return resolved.withColumn("Reason", reason)
 
     @cached_property
     def order_detail(self) -> DataFrame:
         good = self.order_positions.where(F.col("Reason").isNull())
-        keyed = good.withColumn("_name_key", line_name_key("Name")).join(
-            self.customer_lookup.withColumnRenamed("Name", "_name_key"), "_name_key"
-        )
+        keyed = good.join(self.customer_lookup.withColumnRenamed("Name", "_name_key"), "_name_key")
         numbered = assign_dense_keys(
             keyed.select(
                 "ReceivedAt", "SourceFile", "LineNo", "Position",
@@ -290,13 +324,10 @@ class NormalizedLoad:
             F.lit(None).cast("bigint").alias("Position"),
             F.lit("short_line").alias("Reason"),
         )
-        product_pieces = self.product_pieces(accepted(self.wide)).join(
-            self.category_lookup, "ProductCategory", "left"
-        )
         product_reason = F.when(F.col("Price").isNull(), "bad_price").when(
             F.col("ProductCategoryID").isNull(), "unknown_category"
         )
-        products = product_pieces.select(
+        products = self.product_pieces.select(
             *LINE_KEY, F.lit("product").alias("Step"), "Position", product_reason.alias("Reason")
         ).where(F.col("Reason").isNotNull())
         orders = self.order_positions.where(F.col("Reason").isNotNull()).select(

@@ -41,17 +41,14 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the reliable checkpoint folder and return a DataFrame reading it.
+    """Write ``df`` as Parquet under the checkpoint folder and return a DataFrame reading it.
 
     Used where a plan is evaluated by several consumers that must see the very
     same rows (range-partition bounds are sampled, so two evaluations of a
-    range exchange may split rows differently).
+    range exchange may split rows differently), and to cut long lineage. A
+    Parquet table is written in one job and read back column by column.
     """
-    checkpoint_root(df.sparkSession)
-    # Without the cache, the checkpoint write would compute the plan a second
-    # time after the job that evaluates it.
-    df = df.persist()
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    spark = df.sparkSession
+    path = scratch_dir(spark, "table")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
