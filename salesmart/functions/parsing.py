@@ -9,29 +9,31 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from salesmart.functions.text import strip
-
 # Parsed prices keep up to four decimals exactly.
 PRICE_TYPE = "decimal(38,4)"
 
-# Accepted piece shapes. ``\z`` anchors at the very end (``$`` would accept a
-# trailing line break).
-PRICE_PATTERN = r"^-?[0-9]+(\.[0-9]{1,4})?\z"
-QUANTITY_PATTERN = r"^-?[0-9]+\z"
+# Accepted piece shapes, white space around them allowed; group 1 is the
+# number. ``\z`` anchors at the very end (``$`` would accept a trailing line
+# break).
+PRICE_PATTERN = r"(?U)^\s*(-?[0-9]+(?:\.[0-9]{1,4})?)\s*\z"
+QUANTITY_PATTERN = r"(?U)^\s*(-?[0-9]+)\s*\z"
 DATE_PATTERN = r"^[0-9]{8}\z"
 DATE_FORMAT = "yyyyMMdd"
 
 
+def _number(piece: Column, pattern: str, to_type: str) -> Column:
+    text = F.regexp_extract(piece, pattern, 1)
+    return F.when(text != "", text.try_cast(to_type))
+
+
 def parse_price(piece: Column) -> Column:
     """Decimal price of a piece: optional '-', digits, optional '.' and 1-4 digits."""
-    text = strip(piece)
-    return F.when(text.rlike(PRICE_PATTERN), text.try_cast(PRICE_TYPE))
+    return _number(piece, PRICE_PATTERN, PRICE_TYPE)
 
 
 def parse_quantity(piece: Column) -> Column:
     """Whole quantity of a piece: optional '-' and digits only."""
-    text = strip(piece)
-    return F.when(text.rlike(QUANTITY_PATTERN), text.try_cast("bigint"))
+    return _number(piece, QUANTITY_PATTERN, "bigint")
 
 
 def parse_order_date(piece: Column) -> Column:

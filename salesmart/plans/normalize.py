@@ -123,8 +123,8 @@ class NormalizedLoad:
     # --- inputs
     @cached_property
     def wide(self) -> DataFrame:
-        """Wide records, one per delivered line."""
-        return read_wide_orders(self.exports)
+        """Wide records, one per delivered line, written once for every later step."""
+        return materialize(read_wide_orders(self.exports))
 
     @cached_property
     def people(self) -> DataFrame:
