@@ -8,8 +8,6 @@ straight to the dimension, which would multiply fact rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,24 +17,3 @@ def highest_id_lookup(df: DataFrame, key: str | Column, id_col: str, key_name: s
     key_col = F.col(key) if isinstance(key, str) else key
     name = key_name or (key if isinstance(key, str) else "Name")
     return df.groupBy(key_col.alias(name)).agg(F.max(id_col).alias(id_col))
-
-
-def resolve_keys(
-    df: DataFrame,
-    lookup: DataFrame,
-    on: str,
-    keep_unmatched: bool = True,
-    lookup_key: str | None = None,
-) -> DataFrame:
-    """Attach the lookup's ID to each row by equal key; null (or dropped) when none matches.
-
-    The join strategy is left to Spark: a lookup that is small at run time is
-    broadcast by adaptive execution, a large one is shuffled, and adaptive
-    skew handling splits hot keys.
-    """
-    right = lookup if lookup_key is None else lookup.withColumnRenamed(lookup_key, on)
-    return df.join(right, on, "left" if keep_unmatched else "inner")
-
-
-def distinct_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*cols).distinct()

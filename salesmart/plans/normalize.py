@@ -42,9 +42,6 @@ from salesmart.session import materialize
 from salesmart.sources.exports import is_short_line, read_wide_orders
 from salesmart.sources.store import read_table, write_store
 
-REJECT_COLUMNS = ["SourceFile", "LineNo", "Step", "Position", "Reason"]
-
-
 class RejectsFound(RuntimeError):
     """Raised by a load that found rejects and was not told to keep going."""
 

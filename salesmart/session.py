@@ -1,12 +1,14 @@
 """Session helpers: the reliable checkpoint folder and scratch folders under it.
 
-Library code never invents a machine-local folder on a cluster: lineage is cut
-with ``DataFrame.checkpoint()`` into the folder the cluster names in
-``spark.checkpoint.dir`` (or the one already set on the SparkContext).
+Lineage is cut by writing Parquet tables into the folder the cluster names in
+``spark.checkpoint.dir`` (or the one already set on the SparkContext). Only a
+local-mode session without that setting gets a temporary folder of its own;
+on a cluster the setting is required.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +28,14 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
-        raise CheckpointDirMissing(
-            f"set {CHECKPOINT_CONF} to a folder every executor can reach "
-            "(dense keys and stream state are written there)"
-        )
+        if not sc.master.startswith("local"):
+            raise CheckpointDirMissing(
+                f"set {CHECKPOINT_CONF} to a folder every executor can reach "
+                "(dense keys and stream state are written there)"
+            )
+        # A single-machine session: its own temporary folder is shared by all its tasks.
+        configured = tempfile.mkdtemp(prefix="salesmart-checkpoints-")
+        spark.conf.set(CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
