@@ -226,23 +226,28 @@ def max_days_without_order(store: StoreTables) -> DataFrame:
     a customer's (two or more) lines share one day. Ties go to the earliest
     later date.
     """
-    days = _order_days(store)
     in_order = Window.partitionBy("CustomerID").orderBy("OrderDate")
-    between_days = (
-        days.withColumn("PreviousOrderDate", F.lag("OrderDate").over(in_order))
-        .where(F.col("PreviousOrderDate").isNotNull())
-        .select("CustomerID", "OrderDate", "PreviousOrderDate",
-                F.datediff("OrderDate", "PreviousOrderDate").alias("_gap"))
-    )
-    same_day = days.where(F.col("_lines") > 1).select(
-        "CustomerID", "OrderDate", F.col("OrderDate").alias("PreviousOrderDate"), F.lit(0).alias("_gap")
+    days = _order_days(store).withColumn("_previous", F.lag("OrderDate").over(in_order))
+
+    def candidate(gap: Column, previous: Column) -> Column:
+        # Ordered by gap, then by the earlier later date.
+        return F.struct(
+            gap.alias("_gap"),
+            (-F.unix_date("OrderDate")).alias("_later"),
+            F.col("OrderDate").alias("OrderDate"),
+            previous.alias("PreviousOrderDate"),
+        )
+
+    between_days = F.when(
+        F.col("_previous").isNotNull(), candidate(F.datediff("OrderDate", "_previous"), F.col("_previous"))
     )
+    same_day = F.when(F.col("_lines") > 1, candidate(F.lit(0), F.col("OrderDate")))
+    # The window already clusters rows by customer, so this aggregate adds no shuffle.
     best = (
-        between_days.unionByName(same_day)
-        .groupBy("CustomerID")
-        .agg(F.max(F.struct(
-            F.col("_gap"), (-F.unix_date("OrderDate")).alias("_later"), "OrderDate", "PreviousOrderDate"
-        )).alias("_best"))
+        days.groupBy("CustomerID")
+        .agg(F.max(between_days).alias("_between"), F.max(same_day).alias("_same"))
+        .select("CustomerID", F.greatest("_between", "_same").alias("_best"))
+        .where(F.col("_best").isNotNull())
     )
     return (
         best.join(store.customer.select("CustomerID", "FirstName", "LastName", "CountryID"), "CustomerID")

@@ -58,3 +58,11 @@ def test_statement_filter_and_columns_reach_the_scan(spark):
     assert "EqualTo(CustomerID,ScalarSubquery" in plan.replace(" ", "")
     scan = [line for line in plan.splitlines() if "order_detail" in line and "FileScan" in line][0]
     assert "OrderID" not in scan.split("ReadSchema")[1]
+
+
+@pytest.mark.parametrize(
+    "name", ["top_customers_per_region", "top_products_per_category", "top_customers_per_quarter", "top_country_per_region"]
+)
+def test_top_k_limits_each_group_before_the_shuffle(spark, name):
+    plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
