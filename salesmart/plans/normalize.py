@@ -157,6 +157,10 @@ class NormalizedLoad:
         in_product = F.least(F.size("ProductName"), F.size("ProductCategory"), F.size("ProductUnitPrice"))
         in_order = F.least(F.size("ProductName"), F.size("QuantityOrdered"), F.size("OrderDate"))
         last = F.greatest(in_category, in_product, in_order)
+        # One array of per-position structs (shorter lists padded with nulls, cut
+        # at the last position any step uses), exploded once: each output row
+        # carries one position's pieces, not the whole lists.
+        zipped = F.slice(F.arrays_zip(*[F.col(c) for c in LIST_FIELDS]), 1, last)
         exploded = lines.select(
             "SourceFile",
             "LineNo",
@@ -165,12 +169,11 @@ class NormalizedLoad:
             in_category.alias("_in_category"),
             in_product.alias("_in_product"),
             in_order.alias("_in_order"),
-            *LIST_FIELDS,
-            F.explode(F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>")))
-            .alias("Position"),
-        )
+            F.posexplode(zipped).alias("_pos", "_piece"),
+        ).withColumn("Position", F.col("_pos") + 1)
+
         def piece(name: str) -> F.Column:
-            return F.get(F.col(name), F.col("Position") - 1)
+            return F.col("_piece")[name]
 
         return materialize(
             exploded.select(
