@@ -30,22 +30,26 @@ def assign_dense_keys(
     id_col: str,
     partitions: int | None = None,
     single_task_rows: int = SINGLE_TASK_ROWS,
+    created: list[str] | None = None,
 ) -> DataFrame:
     """Add ``id_col`` numbering the rows 1..n without gaps in ``order_by`` order.
 
     ``order_by`` must be a total order (unique per row) for the numbering to
     be fully determined; rows equal on it get distinct, arbitrary numbers.
+    Folders written on the way are appended to ``created`` when given.
     """
     keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
     # Written once, so the count and the numbering read the same rows and
     # later consumers do not recompute the input's lineage.
-    source = materialize(df)
+    source = materialize(df, created)
     if single_task_rows > 0 and source.limit(single_task_rows + 1).count() <= single_task_rows:
         return source.withColumn(id_col, F.row_number().over(Window.orderBy(*keys)).cast("bigint"))
-    return _range_numbering(source, keys, id_col, partitions)
+    return _range_numbering(source, keys, id_col, partitions, created)
 
 
-def _range_numbering(df: DataFrame, keys: list[Column], id_col: str, partitions: int | None) -> DataFrame:
+def _range_numbering(
+    df: DataFrame, keys: list[Column], id_col: str, partitions: int | None, created: list[str] | None
+) -> DataFrame:
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = (
@@ -54,7 +58,7 @@ def _range_numbering(df: DataFrame, keys: list[Column], id_col: str, partitions:
         .withColumn("_dk_part", F.spark_partition_id())
         .withColumn("_dk_row", F.monotonically_increasing_id())
     )
-    tagged = materialize(tagged)
+    tagged = materialize(tagged, created)
     sizes = tagged.groupBy("_dk_part").agg(
         F.count(F.lit(1)).alias("_dk_rows"), F.min("_dk_row").alias("_dk_first")
     )

@@ -19,7 +19,7 @@ is unknown. A line delivered more than once counts once per
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +38,7 @@ from salesmart.operators.dense_keys import assign_dense_keys
 from salesmart.operators.lookups import highest_id_lookup
 from salesmart.operators.unnest import unnest_parallel_lists
 from salesmart.schema import LINE_KEY, LIST_FIELDS, LOAD_TABLE_NAMES, StoreTables
-from salesmart.session import materialize
+from salesmart.session import materialize, remove_created
 from salesmart.sources.exports import is_short_line, read_wide_orders
 from salesmart.sources.store import read_table, write_store
 
@@ -116,12 +116,20 @@ class NormalizedLoad:
     """
 
     exports: DataFrame
+    created: list[str] = field(default_factory=list)
+
+    def _written(self, df: DataFrame) -> DataFrame:
+        return materialize(df, self.created)
+
+    def release(self) -> None:
+        """Remove the intermediate tables this load wrote; its DataFrames are unusable after."""
+        remove_created(self.exports.sparkSession, self.created)
 
     # --- inputs
     @cached_property
     def wide(self) -> DataFrame:
         """Wide records, one per delivered line, written once for every later step."""
-        return materialize(read_wide_orders(self.exports))
+        return materialize(read_wide_orders(self.exports), self.created)
 
     @cached_property
     def people(self) -> DataFrame:
@@ -131,7 +139,7 @@ class NormalizedLoad:
         so the lines are scanned once for the three of them.
         """
         tokens = name_tokens("Name")
-        return materialize(
+        return self._written(
             accepted(self.wide).select(
                 first_name(tokens).alias("FirstName"),
                 last_name(tokens).alias("LastName"),
@@ -175,7 +183,7 @@ class NormalizedLoad:
         def piece(name: str) -> F.Column:
             return F.col("_piece")[name]
 
-        return materialize(
+        return self._written(
             exploded.select(
                 "SourceFile",
                 "LineNo",
@@ -198,7 +206,8 @@ class NormalizedLoad:
     @cached_property
     def region(self) -> DataFrame:
         regions = self.people.select("Region").distinct()
-        return assign_dense_keys(regions, ["Region"], "RegionID").select("RegionID", "Region")
+        numbered = assign_dense_keys(regions, ["Region"], "RegionID", created=self.created)
+        return numbered.select("RegionID", "Region")
 
     @cached_property
     def region_lookup(self) -> DataFrame:
@@ -208,7 +217,7 @@ class NormalizedLoad:
     @cached_property
     def country(self) -> DataFrame:
         pairs = self.people.select("Country", "Region").distinct()
-        numbered = assign_dense_keys(pairs, ["Country", "Region"], "CountryID")
+        numbered = assign_dense_keys(pairs, ["Country", "Region"], "CountryID", created=self.created)
         return numbered.join(self.region_lookup, "Region").select("CountryID", "Country", "RegionID")
 
     @cached_property
@@ -220,7 +229,8 @@ class NormalizedLoad:
     def customer(self) -> DataFrame:
         people = self.people.select("FirstName", "LastName", "Address", "City", "Country").distinct()
         numbered = assign_dense_keys(
-            people, ["FirstName", "LastName", "Address", "City", "Country"], "CustomerID"
+            people, ["FirstName", "LastName", "Address", "City", "Country"], "CustomerID",
+            created=self.created,
         )
         return numbered.join(self.country_lookup, "Country").select(
             "CustomerID", "FirstName", "LastName", "Address", "City", "CountryID"
@@ -241,7 +251,8 @@ class NormalizedLoad:
             .distinct()
         )
         numbered = assign_dense_keys(
-            pairs, ["ProductCategory", "ProductCategoryDescription"], "ProductCategoryID"
+            pairs, ["ProductCategory", "ProductCategoryDescription"], "ProductCategoryID",
+            created=self.created,
         )
         return numbered.select("ProductCategoryID", "ProductCategory", "ProductCategoryDescription")
 
@@ -271,7 +282,9 @@ class NormalizedLoad:
         triples = self.product_triples.select(
             "ProductName", "Price", "ProductCategory", "ProductCategoryID"
         ).distinct()
-        numbered = assign_dense_keys(triples, ["ProductName", "Price", "ProductCategory"], "ProductID")
+        numbered = assign_dense_keys(
+            triples, ["ProductName", "Price", "ProductCategory"], "ProductID", created=self.created
+        )
         return numbered.select(
             "ProductID",
             "ProductName",
@@ -311,6 +324,7 @@ class NormalizedLoad:
             ),
             ["ReceivedAt", "SourceFile", "LineNo", "Position"],
             "OrderID",
+            created=self.created,
         )
         return numbered.select("OrderID", "CustomerID", "ProductID", "OrderDate", "QuantityOrdered")
 
@@ -374,13 +388,16 @@ def normalize_exports(
     of each written table. Writing replaces earlier output in ``out_dir``.
     """
     load = NormalizedLoad(exports)
-    rejects = load.rejects
-    rejects.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/rejects.parquet")
-    reject_count = spark.read.parquet(f"{out_dir.rstrip('/')}/rejects.parquet").count()
-    if reject_count and not keep_rejects:
-        raise RejectsFound(f"{reject_count} rejected lines or elements; see {out_dir}/rejects.parquet")
-    tables = load.tables().as_dict()
-    write_store(tables, out_dir)
+    try:
+        rejects = load.rejects
+        rejects.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/rejects.parquet")
+        reject_count = spark.read.parquet(f"{out_dir.rstrip('/')}/rejects.parquet").count()
+        if reject_count and not keep_rejects:
+            raise RejectsFound(f"{reject_count} rejected lines or elements; see {out_dir}/rejects.parquet")
+        tables = load.tables().as_dict()
+        write_store(tables, out_dir)
+    finally:
+        load.release()
     written = {name: read_table(spark, out_dir, name) for name in tables}
     violations = check_constraints(StoreTables.from_dict(written)).where(F.col("Violations") > 0)
     bad = violations.collect()

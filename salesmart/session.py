@@ -46,15 +46,28 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/salesmart-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, created: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint folder and return a DataFrame reading it.
 
     Used where a plan is evaluated by several consumers that must see the very
     same rows (range-partition bounds are sampled, so two evaluations of a
     range exchange may split rows differently), and to cut long lineage. A
-    Parquet table is written in one job and read back column by column.
+    Parquet table is written in one job and read back column by column. The
+    folder's path is appended to ``created`` when given, so its owner can
+    remove it once nothing reads it.
     """
     spark = df.sparkSession
     path = scratch_dir(spark, "table")
     df.write.parquet(path)
+    if created is not None:
+        created.append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def remove_created(spark: SparkSession, created: list[str]) -> None:
+    """Delete folders this process wrote with ``materialize`` and no longer reads."""
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    while created:
+        path = jvm.org.apache.hadoop.fs.Path(created.pop())
+        path.getFileSystem(conf).delete(path, True)
