@@ -435,14 +435,14 @@ def late_window_totals_stream(
 
     def add(received: DataFrame, new: DataFrame, batch_id: int) -> None:
         earlier = contributions.before(batch_id)
-        prior = None
-        if earlier is not None:
-            prior = earlier.agg(F.max("_latest_arrival")).first()[0]
+        # The latest arrival of earlier batches, as a scalar subquery.
+        prior_col = (
+            F.lit(None).cast("timestamp") if earlier is None else earlier.agg(F.max("_latest_arrival")).scalar()
+        )
         # One row per distinct arrival time in the batch (one per file landing).
         arrivals = new.select("ReceivedAt").distinct().withColumn(
             "_before", F.lag("ReceivedAt").over(Window.orderBy("ReceivedAt"))
         )
-        prior_col = F.lit(prior).cast("timestamp")
         arrivals = arrivals.withColumn(
             "_watermark", F.greatest("_before", prior_col) - F.expr(f"INTERVAL {int(delay_days)} DAYS")
         )
