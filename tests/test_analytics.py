@@ -3,8 +3,10 @@ entity groups against a union-find over the collected rows."""
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from salesmart.plans import analytics as A
@@ -126,15 +128,42 @@ def test_customer_entity_groups_match_union_find(spark, tables):
     assert any(size > 1 for _, size in got.values())
 
 
-def test_monthly_sales_forecast_shape(spark):
-    store = load_store(spark, data_dir("sf0.01"))
-    rows = A.monthly_sales_forecast(store, horizon=6).collect()
-    regions = {r.Region for r in rows}
-    assert len(rows) == 6 * len(regions) and all(r.Forecast >= 0 for r in rows)
-
-
-def test_customer_segments_cover_every_customer(spark):
+def test_monthly_sales_forecast_matches_a_direct_fit(spark):
+    folder = data_dir("sf0.01")
+    got = {(r.Region, r.Month): r for r in A.monthly_sales_forecast(load_store(spark, folder), horizon=6).collect()}
+    history, _ = duck_query(
+        """SELECT r.Region, year(o.OrderDate), month(o.OrderDate),
+                  CAST(sum(CAST(p.ProductUnitPrice AS DECIMAL(18,4)) * o.QuantityOrdered) AS DOUBLE)
+           FROM order_detail o JOIN dim_product p USING (ProductID) JOIN dim_customer c USING (CustomerID)
+           JOIN dim_country n USING (CountryID) JOIN dim_region r USING (RegionID) GROUP BY 1, 2, 3""",
+        folder,
+    )
+    series: dict[str, list[tuple[int, float]]] = {}
+    for region, year, month, total in history:
+        series.setdefault(region, []).append((year * 12 + month - 1, total))
+    expected = {}
+    for region, points in series.items():
+        t = np.array([p[0] for p in points], dtype=float)
+        y = np.array([p[1] for p in points])
+        slope, intercept = np.polyfit(t, y, 1)
+        residual = y - (intercept + slope * t)
+        season = {m: residual[(t.astype(int) % 12) == m].mean() for m in set(t.astype(int) % 12)}
+        for step in range(1, 7):
+            future = int(t.max()) + step
+            value = max(intercept + slope * future + season.get(future % 12, 0.0), 0.0)
+            expected[(region, dt.date(future // 12, future % 12 + 1, 1))] = value
+    assert set(got) == set(expected)
+    for key, value in expected.items():
+        assert got[key].Forecast == pytest.approx(value, rel=1e-6, abs=1e-3)
+
+
+def test_customer_segments_cover_every_customer_in_value_order(spark):
     store = load_store(spark, data_dir("sf0.01"))
     seg = A.customer_segments(store).collect()
-    assert {r.Segment for r in seg} <= {1, 2, 3, 4}
+    assert {r.Segment for r in seg} == {1, 2, 3, 4}
     assert len(seg) == store.order_detail.join(store.product, "ProductID").select("CustomerID").distinct().count()
+    means = {}
+    for r in seg:
+        means.setdefault(r.Segment, []).append(r.Monetary)
+    order = [sum(v) / len(v) for _, v in sorted(means.items())]
+    assert order == sorted(order, reverse=True)
