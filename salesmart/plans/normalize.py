@@ -115,7 +115,7 @@ class NormalizedLoad:
     input to the checkpoint folder at that point.
     """
 
-    exports: DataFrame
+    exports: DataFrame | None
     created: list[str] = field(default_factory=list)
 
     def _written(self, df: DataFrame) -> DataFrame:
@@ -123,7 +123,21 @@ class NormalizedLoad:
 
     def release(self) -> None:
         """Remove the intermediate tables this load wrote; its DataFrames are unusable after."""
-        remove_created(self.exports.sparkSession, self.created)
+        if self.created:
+            remove_created(SparkSession.active(), self.created)
+
+    @classmethod
+    def from_parts(cls, people: DataFrame, positions: DataFrame, short_lines: DataFrame) -> NormalizedLoad:
+        """A load over prepared parts instead of export lines.
+
+        ``people``, ``positions`` and ``short_lines`` have the layout of the
+        properties of those names (for example kept by a stream, batch by
+        batch); every table, lookup and reject is derived from them.
+        """
+        load = cls(exports=None)
+        # Seed the cached properties with the given parts.
+        load.__dict__.update(people=people, positions=positions, short_lines=short_lines)
+        return load
 
     # --- inputs
     @cached_property
@@ -131,6 +145,11 @@ class NormalizedLoad:
         """Wide records, one per delivered line, written once for every later step."""
         return materialize(read_wide_orders(self.exports), self.created)
 
+    @cached_property
+    def short_lines(self) -> DataFrame:
+        """(SourceFile, LineNo) of lines missing a field."""
+        return self.wide.where(is_short_line()).select(*LINE_KEY)
+
     @cached_property
     def people(self) -> DataFrame:
         """Distinct (FirstName, LastName, Address, City, Country, Region) tuples.
@@ -332,7 +351,7 @@ class NormalizedLoad:
     @cached_property
     def rejects(self) -> DataFrame:
         """One row per rejected line or packed element, with its step and reason."""
-        short = self.wide.where(is_short_line()).select(
+        short = self.short_lines.select(
             *LINE_KEY,
             F.lit("line").alias("Step"),
             F.lit(None).cast("bigint").alias("Position"),
@@ -387,11 +406,18 @@ def normalize_exports(
     tables are checked, and a violation fails the load. Returns the row count
     of each written table. Writing replaces earlier output in ``out_dir``.
     """
-    load = NormalizedLoad(exports)
+    return write_load(spark, NormalizedLoad(exports), out_dir, keep_rejects)
+
+
+def write_load(spark: SparkSession, load: NormalizedLoad, out_dir: str, keep_rejects: bool = False) -> DataFrame:
+    """Write a load's rejects and six tables to ``out_dir``, check them, count them.
+
+    The load's intermediate tables are removed once its tables are written.
+    """
+    out_dir = out_dir.rstrip("/")
     try:
-        rejects = load.rejects
-        rejects.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/rejects.parquet")
-        reject_count = spark.read.parquet(f"{out_dir.rstrip('/')}/rejects.parquet").count()
+        load.rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects.parquet")
+        reject_count = spark.read.parquet(f"{out_dir}/rejects.parquet").count()
         if reject_count and not keep_rejects:
             raise RejectsFound(f"{reject_count} rejected lines or elements; see {out_dir}/rejects.parquet")
         tables = load.tables().as_dict()

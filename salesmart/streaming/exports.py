@@ -13,9 +13,10 @@ file first, and handles each micro-batch in ``foreachBatch``:
    the query's checkpoint folder.
 3. Outputs are refreshed.
 
-The load rebuilds its six tables from all received lines after each batch:
-dense IDs follow name order, so any new name can renumber earlier rows. The
-other streams keep small state instead of lines: distinct dimension tuples
+The load parses only each batch's new lines into a log of packed positions
+and rebuilds its six tables from that log after each batch: dense IDs follow
+name order, so any new name can renumber earlier rows. The other streams keep
+small state instead: distinct dimension tuples
 and quantities summed per key, each merged with the batch's delta into a new
 version. Name lookups resolve to the tuple that sorts last (the highest ID),
 so totals are recomputed from that state without renumbering, and a product
@@ -179,15 +180,33 @@ def run_export_stream(
 def export_load_stream(spark: SparkSession, source: str, state_dir: str, **options) -> DataFrame:
     """Keep the six normalized tables equal to a full load of all lines received.
 
-    Tables and quarantined rejects are written under ``<state_dir>/store``
-    after each batch; returns the row count of each table.
+    Each batch explodes and parses only its new lines: their packed positions
+    and short lines are appended to logs, and their customer tuples merged
+    into a small distinct set. The six tables are then rebuilt from those
+    (dense IDs follow name order, so a new name can renumber rows) and
+    written, with quarantined rejects, under ``<state_dir>/store``. Returns
+    the row count of each table.
     """
-    store_dir = f"{state_dir.rstrip('/')}/store"
+    state_dir = state_dir.rstrip("/")
+    store_dir = f"{state_dir}/store"
+    people_state = StateVersions(spark, f"{state_dir}/state/people", _PEOPLE)
+    short_log = EpochLog(spark, f"{state_dir}/short_lines", _SHORT_LINES)
 
-    def rebuild(received: DataFrame, new: DataFrame, batch_id: int) -> None:
-        N.normalize_exports(spark, received, store_dir, keep_rejects=True)
+    def rebuild(received: DataFrame | None, new: DataFrame, batch_id: int) -> None:
+        fresh = N.NormalizedLoad(new)
+        try:
+            people = people_state.write(
+                people_state.latest_before(batch_id).unionByName(fresh.people).distinct(), batch_id
+            )
+            positions_log = EpochLog(spark, f"{state_dir}/positions", fresh.positions.schema)
+            positions_log.write(fresh.positions, batch_id)
+            short_log.write(fresh.short_lines, batch_id)
+        finally:
+            fresh.release()
+        load = N.NormalizedLoad.from_parts(people, positions_log.through(batch_id), short_log.through(batch_id))
+        N.write_load(spark, load, store_dir, keep_rejects=True)
 
-    run_export_stream(spark, source, state_dir, rebuild, **options)
+    run_export_stream(spark, source, state_dir, rebuild, keep_lines=False, **options)
     return N.row_counts(spark, {name: read_table(spark, store_dir, name) for name in STORE_TABLES})
 
 
@@ -205,6 +224,7 @@ _BY_DAY = T.StructType([T.StructField("OrderDate", T.DateType()), T.StructField(
                         T.StructField("Lines", T.LongType()), T.StructField("Quantity", T.LongType())])
 _STATIC_REJECTS = T.StructType([T.StructField("Step", T.StringType()), T.StructField("Reason", T.StringType()),
                                 T.StructField("Rejects", T.LongType())])
+_SHORT_LINES = T.StructType([EXPORT_SCHEMA[k] for k in LINE_KEY])
 _CATEGORY_USE = T.StructType([T.StructField("ProductCategory", T.StringType()), T.StructField("Uses", T.LongType())])
 
 
