@@ -48,7 +48,7 @@ WITH q AS (
   GROUP BY 1, 2, 3)
 SELECT a.Region, a.Year, a.Quarter, CAST(round(a.amount, 2) AS DOUBLE) AS Total,
        CAST(round(b.amount, 2) AS DOUBLE) AS PreviousTotal,
-       CASE WHEN b.amount <> 0 THEN CAST(a.amount - b.amount AS DOUBLE) / CAST(b.amount AS DOUBLE) END AS Growth
+       CASE WHEN round(b.amount, 2) <> 0 THEN CAST(a.amount - b.amount AS DOUBLE) / CAST(b.amount AS DOUBLE) END AS Growth
 FROM q a LEFT JOIN q b
   ON b.Region = a.Region AND b.Year * 4 + b.Quarter = a.Year * 4 + a.Quarter - 1
 """

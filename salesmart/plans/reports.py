@@ -15,38 +15,17 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.money import line_amount, rounded
 from salesmart.functions.text import display_name, store_name_key, strip
+from salesmart.plans.sales import (
+    AMOUNT,
+    customer_amounts,
+    customer_country,
+    customer_geography,
+    order_days,
+    priced_lines,
+    product_quantities,
+)
 from salesmart.schema import StoreTables
 
-AMOUNT = "_amount"
-
-
-def _priced_lines(store: StoreTables) -> DataFrame:
-    """Order lines that have a product row, with their exact amount."""
-    prices = store.product.select("ProductID", "ProductUnitPrice")
-    return store.order_detail.join(prices, "ProductID").withColumn(AMOUNT, line_amount())
-
-
-def _customer_amounts(store: StoreTables, *keys: str | Column) -> DataFrame:
-    """Exact sales per customer (and optional extra keys) over priced lines."""
-    return _priced_lines(store).groupBy("CustomerID", *keys).agg(
-        F.sum(AMOUNT).alias(AMOUNT), F.count(F.lit(1)).alias("_lines")
-    )
-
-
-def _customer_geography(store: StoreTables) -> DataFrame:
-    """CustomerID with its country and region names (inner joins)."""
-    return (
-        store.customer.select("CustomerID", "CountryID")
-        .join(store.country.select("CountryID", "Country", "RegionID"), "CountryID")
-        .join(store.region.select("RegionID", "Region"), "RegionID")
-    )
-
-
-def _customer_country(store: StoreTables) -> DataFrame:
-    return store.customer.select("CustomerID", "CountryID").join(
-        store.country.select("CountryID", "Country"), "CountryID"
-    )
-
 
 def _quarter(date: Column) -> Column:
     return F.concat(F.lit("Q"), F.quarter(date).cast("string"))
@@ -86,7 +65,7 @@ def customer_total(store: StoreTables, name: str) -> DataFrame:
     named = _customers_named(store, name).select(
         "CustomerID", display_name("FirstName", "LastName").alias("Name")
     )
-    totals = _priced_lines(store).join(named.select("CustomerID"), "CustomerID", "left_semi")
+    totals = priced_lines(store).join(named.select("CustomerID"), "CustomerID", "left_semi")
     return (
         totals.groupBy("CustomerID")
         .agg(F.sum(AMOUNT).alias(AMOUNT))
@@ -102,7 +81,7 @@ def customer_totals(store: StoreTables) -> DataFrame:
     """Sales per customer row with lines, rounded to cents, largest first."""
     people = store.customer.select("CustomerID", display_name("FirstName", "LastName").alias("Name"))
     return (
-        _customer_amounts(store)
+        customer_amounts(store)
         .join(people, "CustomerID")
         .orderBy(F.col(AMOUNT).desc(), F.col("CustomerID").asc())
         .select("Name", rounded(AMOUNT, 2).alias("Total"))
@@ -112,8 +91,8 @@ def customer_totals(store: StoreTables) -> DataFrame:
 def region_totals(store: StoreTables) -> DataFrame:
     """Sales per region across the snowflake, rounded to cents, largest first."""
     return (
-        _customer_amounts(store)
-        .join(_customer_geography(store), "CustomerID")
+        customer_amounts(store)
+        .join(customer_geography(store), "CustomerID")
         .groupBy("RegionID", "Region")
         .agg(F.sum(AMOUNT).alias(AMOUNT))
         .orderBy(F.col(AMOUNT).desc(), F.col("Region").asc())
@@ -124,8 +103,8 @@ def region_totals(store: StoreTables) -> DataFrame:
 def country_totals(store: StoreTables) -> DataFrame:
     """Sales per country name, rounded to whole units, largest first."""
     return (
-        _customer_amounts(store)
-        .join(_customer_country(store), "CustomerID")
+        customer_amounts(store)
+        .join(customer_country(store), "CustomerID")
         .groupBy("Country")
         .agg(rounded(F.sum(AMOUNT), 0).alias("Total"))
         .orderBy(F.col("Total").desc(), F.col("Country").asc())
@@ -134,8 +113,8 @@ def country_totals(store: StoreTables) -> DataFrame:
 
 def _region_country_amounts(store: StoreTables) -> DataFrame:
     return (
-        _customer_amounts(store)
-        .join(_customer_geography(store), "CustomerID")
+        customer_amounts(store)
+        .join(customer_geography(store), "CustomerID")
         .groupBy("Region", "Country")
         .agg(F.sum(AMOUNT).alias(AMOUNT))
     )
@@ -170,7 +149,7 @@ def top_country_per_region(store: StoreTables) -> DataFrame:
 def customer_quarterly_sales(store: StoreTables) -> DataFrame:
     """Sales per customer per calendar quarter, rounded to whole units."""
     return (
-        _priced_lines(store)
+        priced_lines(store)
         .groupBy(
             _quarter(F.col("OrderDate")).alias("Quarter"),
             F.year("OrderDate").cast("bigint").alias("Year"),
@@ -195,7 +174,7 @@ def top_customers_per_quarter(store: StoreTables, top: int = 5) -> DataFrame:
 def monthly_sales_rank(store: StoreTables) -> DataFrame:
     """Sales per month of the year (years pooled), each line rounded first, ranked."""
     per_month = (
-        _priced_lines(store)
+        priced_lines(store)
         .groupBy(F.month("OrderDate").alias("_month"))
         .agg(F.sum(F.round(F.col(AMOUNT), 0)).cast("double").alias("Total"))
     )
@@ -209,15 +188,6 @@ def monthly_sales_rank(store: StoreTables) -> DataFrame:
     )
 
 
-def _order_days(store: StoreTables) -> DataFrame:
-    """One row per (CustomerID, OrderDate) with its line count.
-
-    A customer's rows are bounded by the calendar days in the data, however
-    many lines the customer has, so per-customer windows over them stay small.
-    """
-    return store.order_detail.groupBy("CustomerID", "OrderDate").agg(F.count(F.lit(1)).alias("_lines"))
-
-
 def max_days_without_order(store: StoreTables) -> DataFrame:
     """Each customer's longest gap between consecutive order lines, with its dates.
 
@@ -227,7 +197,7 @@ def max_days_without_order(store: StoreTables) -> DataFrame:
     later date.
     """
     in_order = Window.partitionBy("CustomerID").orderBy("OrderDate")
-    days = _order_days(store).withColumn("_previous", F.lag("OrderDate").over(in_order))
+    days = order_days(store).withColumn("_previous", F.lag("OrderDate").over(in_order))
 
     def candidate(gap: Column, previous: Column) -> Column:
         # Ordered by gap, then by the earlier later date.
@@ -268,23 +238,9 @@ def max_days_without_order(store: StoreTables) -> DataFrame:
 # ---------------------------------------------------------- wider reporting
 
 
-def _product_quantities(store: StoreTables, *keys: str | Column) -> DataFrame:
-    """Lines and quantity per product (and keys), priced afterwards.
-
-    A product's price is one value, so its sales are price * summed quantity:
-    the order lines are reduced before any join.
-    """
-    per_product = store.order_detail.groupBy(*keys, "ProductID").agg(
-        F.count(F.lit(1)).alias("_lines"), F.sum("QuantityOrdered").alias("_qty")
-    )
-    return per_product.join(
-        store.product.select("ProductID", "ProductName", "ProductUnitPrice", "ProductCategoryID"), "ProductID"
-    ).withColumn(AMOUNT, line_amount("ProductUnitPrice", "_qty"))
-
-
 def product_sales_totals(store: StoreTables) -> DataFrame:
     """Lines, quantity and sales per product row."""
-    return _product_quantities(store).select(
+    return product_quantities(store).select(
         "ProductID",
         "ProductName",
         F.col("_lines").alias("Lines"),
@@ -296,7 +252,7 @@ def product_sales_totals(store: StoreTables) -> DataFrame:
 def category_sales_totals(store: StoreTables) -> DataFrame:
     """Lines, quantity and sales per product category name."""
     return (
-        _product_quantities(store)
+        product_quantities(store)
         .join(store.category.select("ProductCategoryID", "ProductCategory"), "ProductCategoryID")
         .groupBy("ProductCategory")
         .agg(
@@ -310,11 +266,11 @@ def category_sales_totals(store: StoreTables) -> DataFrame:
 def region_category_sales(store: StoreTables) -> DataFrame:
     """Sales per (region, product category) pair."""
     return (
-        _product_quantities(store, "CustomerID")
+        product_quantities(store, "CustomerID")
         .join(store.category.select("ProductCategoryID", "ProductCategory"), "ProductCategoryID")
         .groupBy("CustomerID", "ProductCategory")
         .agg(F.sum(AMOUNT).alias(AMOUNT))
-        .join(_customer_geography(store), "CustomerID")
+        .join(customer_geography(store), "CustomerID")
         .groupBy("Region", "ProductCategory")
         .agg(rounded(F.sum(AMOUNT), 2).alias("Total"))
     )
@@ -323,8 +279,8 @@ def region_category_sales(store: StoreTables) -> DataFrame:
 def yearly_region_sales(store: StoreTables) -> DataFrame:
     """Sales and active customers per region and calendar year."""
     return (
-        _customer_amounts(store, F.year("OrderDate").cast("bigint").alias("Year"))
-        .join(_customer_geography(store), "CustomerID")
+        customer_amounts(store, F.year("OrderDate").cast("bigint").alias("Year"))
+        .join(customer_geography(store), "CustomerID")
         .groupBy("Region", "Year")
         .agg(rounded(F.sum(AMOUNT), 2).alias("Total"), F.countDistinct("CustomerID").cast("bigint").alias("Customers"))
     )
@@ -333,12 +289,12 @@ def yearly_region_sales(store: StoreTables) -> DataFrame:
 def country_quarterly_sales(store: StoreTables) -> DataFrame:
     """Sales and line counts per country name per calendar quarter."""
     return (
-        _customer_amounts(
+        customer_amounts(
             store,
             F.year("OrderDate").cast("bigint").alias("Year"),
             _quarter(F.col("OrderDate")).alias("Quarter"),
         )
-        .join(_customer_country(store), "CustomerID")
+        .join(customer_country(store), "CustomerID")
         .groupBy("Country", "Year", "Quarter")
         .agg(F.sum("_lines").cast("bigint").alias("Lines"), rounded(F.sum(AMOUNT), 0).alias("Total"))
     )
@@ -346,7 +302,7 @@ def country_quarterly_sales(store: StoreTables) -> DataFrame:
 
 def customer_monthly_sales(store: StoreTables) -> DataFrame:
     """Sales per customer per calendar month."""
-    return _customer_amounts(
+    return customer_amounts(
         store,
         F.year("OrderDate").cast("bigint").alias("Year"),
         F.month("OrderDate").cast("bigint").alias("Month"),
@@ -359,7 +315,7 @@ def top_products_per_category(store: StoreTables, top: int = 3) -> DataFrame:
     """The best-selling products of each category name by exact sales; ties kept."""
     ranked = Window.partitionBy("ProductCategory").orderBy(F.col(AMOUNT).desc())
     return (
-        _product_quantities(store)
+        product_quantities(store)
         .join(store.category.select("ProductCategoryID", "ProductCategory"), "ProductCategoryID")
         .withColumn("ProductRank", F.rank().over(ranked).cast("bigint"))
         .where(F.col("ProductRank") <= top)
@@ -372,8 +328,8 @@ def top_customers_per_region(store: StoreTables, top: int = 10) -> DataFrame:
     ranked = Window.partitionBy("Region").orderBy(F.col(AMOUNT).desc())
     people = store.customer.select("CustomerID", display_name("FirstName", "LastName").alias("Name"))
     return (
-        _customer_amounts(store)
-        .join(_customer_geography(store), "CustomerID")
+        customer_amounts(store)
+        .join(customer_geography(store), "CustomerID")
         .withColumn("CustomerRank", F.rank().over(ranked).cast("bigint"))
         .where(F.col("CustomerRank") <= top)
         .join(people, "CustomerID")
@@ -384,7 +340,7 @@ def top_customers_per_region(store: StoreTables, top: int = 10) -> DataFrame:
 def daily_sales(store: StoreTables) -> DataFrame:
     """Lines, quantity and sales per calendar day."""
     return (
-        _product_quantities(store, "OrderDate")
+        product_quantities(store, "OrderDate")
         .groupBy("OrderDate")
         .agg(
             F.sum("_lines").cast("bigint").alias("Lines"),
@@ -397,11 +353,11 @@ def daily_sales(store: StoreTables) -> DataFrame:
 def category_share_by_region(store: StoreTables) -> DataFrame:
     """Each product category's sales in every region and its share of the region's sales."""
     pairs = (
-        _product_quantities(store, "CustomerID")
+        product_quantities(store, "CustomerID")
         .join(store.category.select("ProductCategoryID", "ProductCategory"), "ProductCategoryID")
         .groupBy("CustomerID", "ProductCategory")
         .agg(F.sum(AMOUNT).alias(AMOUNT))
-        .join(_customer_geography(store), "CustomerID")
+        .join(customer_geography(store), "CustomerID")
         .groupBy("Region", "ProductCategory")
         .agg(F.sum(AMOUNT).alias(AMOUNT))
     )

@@ -497,7 +497,7 @@ def late_window_totals_stream(
         batch_rows = monthly.withColumn("_latest_arrival", F.lit(None).cast("timestamp")).unionByName(marker)
         contributions.write(batch_rows, batch_id)
 
-    run_export_stream(spark, source, state_dir, add, **options)
+    run_export_stream(spark, source, state_dir, add, keep_lines=False, **options)
     everything = contributions.all_rows()
     if everything is None:
         return spark.createDataFrame([], _LATE_SCHEMA).drop("_latest_arrival")
