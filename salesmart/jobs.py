@@ -435,6 +435,10 @@ def category_share_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.category_share_by_region(store_tables(spark, data_dir))
 
 
+def product_first_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.product_first_sale(store_tables(spark, data_dir))
+
+
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     from salesmart.plans import analytics as A
 

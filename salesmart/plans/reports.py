@@ -369,3 +369,29 @@ def category_share_by_region(store: StoreTables) -> DataFrame:
         rounded(AMOUNT, 2).alias("Total"),
         (F.col(AMOUNT).cast("double") / region_total.cast("double")).alias("Share"),
     )
+
+
+def product_first_sale(store: StoreTables, launch_days: int = 90) -> DataFrame:
+    """First and last order date of every product row, with its sales in its first days.
+
+    The launch window runs from the first order date through ``launch_days - 1``
+    days after it. Order lines are reduced to one row per (product, day) before
+    the window over a product's days, so a best-selling product brings at most
+    one row per calendar day to its window partition; the final aggregate keeps
+    the window's partitioning by product.
+    """
+    first_day = F.min("OrderDate").over(Window.partitionBy("ProductID"))
+    in_launch = F.col("OrderDate") < F.date_add(first_day, launch_days)
+    return (
+        product_quantities(store, "OrderDate")
+        .withColumn("_launch", in_launch)
+        .groupBy("ProductID", "ProductName")
+        .agg(
+            F.min("OrderDate").alias("FirstOrderDate"),
+            F.max("OrderDate").alias("LastOrderDate"),
+            F.sum("_lines").cast("bigint").alias("Lines"),
+            F.sum(F.when(F.col("_launch"), F.col("_lines")).otherwise(0)).cast("bigint").alias("LaunchLines"),
+            F.sum(F.when(F.col("_launch"), F.col("_qty"))).cast("bigint").alias("LaunchQuantity"),
+            rounded(F.sum(F.when(F.col("_launch"), F.col(AMOUNT))), 2).alias("LaunchTotal"),
+        )
+    )

@@ -251,3 +251,18 @@ SELECT Region, ProductCategory, CAST(round(amount, 2) AS DOUBLE) AS Total,
        CAST(amount AS DOUBLE) / CAST(sum(amount) OVER (PARTITION BY Region) AS DOUBLE) AS Share
 FROM t
 """
+
+PRODUCT_FIRST_SALE = f"""
+WITH l AS (
+  SELECT p.ProductID, p.ProductName, o.OrderDate, o.QuantityOrdered, {_AMOUNT} AS amount,
+         min(o.OrderDate) OVER (PARTITION BY p.ProductID) AS first_day
+  FROM order_detail o
+  JOIN dim_product p ON p.ProductID = o.ProductID)
+SELECT ProductID, ProductName, min(OrderDate) AS FirstOrderDate, max(OrderDate) AS LastOrderDate,
+       CAST(count(*) AS BIGINT) AS Lines,
+       CAST(count(*) FILTER (WHERE OrderDate < first_day + INTERVAL 90 DAY) AS BIGINT) AS LaunchLines,
+       CAST(sum(QuantityOrdered) FILTER (WHERE OrderDate < first_day + INTERVAL 90 DAY) AS BIGINT) AS LaunchQuantity,
+       CAST(round(sum(amount) FILTER (WHERE OrderDate < first_day + INTERVAL 90 DAY), 2) AS DOUBLE) AS LaunchTotal
+FROM l
+GROUP BY ProductID, ProductName
+"""

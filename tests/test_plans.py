@@ -16,7 +16,7 @@ JOBS = [
     "top_customers_per_quarter", "monthly_sales_rank", "max_days_without_order", "product_sales_totals",
     "category_sales_totals", "region_category_sales", "yearly_region_sales", "country_quarterly_sales",
     "customer_monthly_sales", "top_products_per_category", "top_customers_per_region", "daily_sales",
-    "category_share_by_region", "customer_order_span", "customer_order_gaps", "running_customer_total",
+    "category_share_by_region", "product_first_sale", "customer_order_span", "customer_order_gaps", "running_customer_total",
     "customer_rfm", "quarter_over_quarter_growth", "yearly_customer_retention", "product_pair_counts",
     "approx_distinct_customers_by_month", "approx_line_amount_quantiles", "approx_top_products",
     "read_wide_orders", "unnest_order_lines", "parse_typed_fields", "duplicate_deliveries",

@@ -36,6 +36,7 @@ CASES = {
     "top_customers_per_region": (R.top_customers_per_region, Q.TOP_CUSTOMERS_PER_REGION, False),
     "daily_sales": (R.daily_sales, Q.DAILY_SALES, False),
     "category_share_by_region": (R.category_share_by_region, Q.CATEGORY_SHARE_BY_REGION, False),
+    "product_first_sale": (R.product_first_sale, Q.PRODUCT_FIRST_SALE, False),
 }
 
 
