@@ -1,13 +1,15 @@
-"""Connected components of rows linked by shared keys, without forming row pairs.
-
-Rows that share a key value are linked; links chain transitively. Instead of
-joining rows to rows (all pairs within a shared key), rows and key values form
-a bipartite graph and labels flow through the keys: each key takes the
-smallest label of its rows, each row the smallest label of its keys. Both
-steps are grouped aggregates, so a key shared by a huge number of rows is
-reduced map-side like any other. Labels only decrease, so the loop ends; the
-final label of a row is the smallest id in its component. Every round's
-labels are checkpointed to cut the lineage.
+"""Connected components of linked rows, in a number of rounds that grows with the logarithm of the longest chain.
+
+Links are contracted to stars: in turn, every node points its larger
+neighbours to its smallest one, and every node points its smaller neighbours
+and itself to the smallest of them. Each step is a grouped minimum (combined
+before the shuffle) and an equi-join, and keeps what is connected. When a
+round changes nothing, every node points to the smallest node of its component.
+
+Rows that share a key value need no row pairs: a key links each of its rows to
+the smallest of them, which is one link per row however common the key is.
+Each round's links are written to the checkpoint folder, and the tables of
+earlier rounds are removed.
 """
 
 from __future__ import annotations
@@ -15,7 +17,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.session import materialize
+from salesmart.session import materialize, remove_created
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.union(links.select("b", "a"))
+    least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
+    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    least = links.groupBy("a").agg(F.min("b").alias("root"))
+    moved = links.join(least, "a").where("b != root").select(F.col("b").alias("a"), F.col("root").alias("b"))
+    return moved.union(least)
+
+
+def components_of_links(links: DataFrame) -> DataFrame:
+    """(id, component): the smallest id reachable from every id of a table of links.
+
+    ``links`` has two columns of one type. A link from an id to itself and a
+    link with a null end connect nothing; ids without other links are left out.
+    """
+    spark = links.sparkSession
+    a, b = (F.col(f"`{c}`") for c in links.columns)
+    current = links.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()
+    older: list[str] = []
+    state = None
+    while True:
+        written: list[str] = []
+        current = materialize(current, written)
+        # Stars are the only links that both steps leave as they are.
+        now = current.agg(
+            F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")), F.countDistinct("a")
+        ).first()
+        remove_created(spark, older)
+        if now == state or now[0] == 0:
+            return current.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
+                current.select("b", "b").distinct()
+            )
+        state, older = now, written
+        current = _small_star(_large_star(current).distinct()).distinct()
 
 
 def connected_components(edges: DataFrame, id_col: str, key_col: str = "_key") -> DataFrame:
@@ -25,18 +66,12 @@ def connected_components(edges: DataFrame, id_col: str, key_col: str = "_key") -
     component only if it appears with some key (give it a unique key).
     Returns (id_col, "Component").
     """
-    links = materialize(edges.select(id_col, key_col).where(F.col(key_col).isNotNull()).distinct())
-    labels = materialize(links.select(id_col).distinct().withColumn("Component", F.col(id_col)))
-    while True:
-        key_labels = links.join(labels, id_col).groupBy(key_col).agg(F.min("Component").alias("_klabel"))
-        updated = links.join(key_labels, key_col).groupBy(id_col).agg(F.min("_klabel").alias("Component"))
-        updated = materialize(updated)
-        changed = (
-            updated.join(labels.withColumnRenamed("Component", "_old"), id_col)
-            .where(F.col("Component") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
-            return labels
+    created: list[str] = []
+    keyed = materialize(edges.select(id_col, key_col).where(F.col(key_col).isNotNull()).distinct(), created)
+    smallest = keyed.groupBy(key_col).agg(F.min(id_col).alias("_first"))
+    found = components_of_links(keyed.join(smallest, key_col).select(id_col, "_first"))
+    return (
+        keyed.select(id_col).distinct()
+        .join(found.withColumnRenamed("id", id_col), id_col, "left")
+        .select(id_col, F.coalesce("component", id_col).alias("Component"))
+    )
