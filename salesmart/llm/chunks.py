@@ -2,13 +2,17 @@
 
 A corpus holds far more words than rows, so operators that compare word
 sequences do not send one row per word through a shuffle. Documents are spread
-over chunks of a few megabytes by a hash of their id. A task hashes the words
+over as many chunks as the session has shuffle partitions, by a hash of their
+id. A task hashes the words
 of one chunk with numpy, keeps each hash once, and sends every bucket of the
 hash space one row with the chunk's hashes as packed bytes. The bucket compares
 what all chunks sent and answers each of them with another packed row, which
 is cogrouped with the chunk's documents. Several passes over the documents
 in one plan read the same exchange, so texts are shuffled once.
 
+There is a row for each chunk and bucket, as a shuffle has a block for each pair
+of tasks; the hashes inside are what grows with the data.
+
 A hash that a third of all documents contain costs its bucket one entry per
 chunk, however many documents of the chunk hold it.
 """

@@ -62,7 +62,7 @@ def remove_repeated_passages(
     buckets = partitions_of(docs)
     docs = docs.drop("n_words", "n_removed")
     names = docs.columns
-    chunked = in_chunks(docs, id_col, 4 * buckets)
+    chunked = in_chunks(docs, id_col, buckets)
 
     def anchors(key: tuple, table: pa.Table) -> pa.Table:
         words = Words.of(ordered_rows(table, id_col, text_col)[1])

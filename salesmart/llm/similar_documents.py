@@ -193,7 +193,7 @@ def group_similar_documents(
     all of them; a row without an id links with nothing and has no component.
     """
     buckets = partitions_of(docs)
-    chunked = in_chunks(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")), "id", 4 * buckets)
+    chunked = in_chunks(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")), "id", buckets)
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
         _, found = shingle_sets(ordered_rows(table, "id", "text")[1], shingle)
