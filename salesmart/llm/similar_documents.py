@@ -13,8 +13,10 @@ shares enough of the extended prefix shares a rare shingle or two of a class.
 
 Documents under one key are not paired with each other. Each is compared with
 the smallest of them; groups that this connects are finished, and only
-members that are still apart go on to a round with more such pivots. Every
-candidate is verified on the whole shingle sets.
+members that are still apart go on to a round with more such pivots. A small
+bitmap of each set bounds from below how many shingles two sets differ in,
+which rules out most pairs as they are formed; the others are verified on the whole
+shingle sets.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.chunks import Words, buckets_of, in_chunks, ordered_rows, partitions_of, window_hashes
@@ -31,13 +33,15 @@ from salesmart.session import materialize, remove_created
 
 #: A shingle in more documents than this is indexed in combinations.
 FREQUENT = 32
+#: Bits of a set's sketch: whether an odd number of its shingles falls on each.
+SKETCH_BITS = 512
 MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 _COUNTS = "chunk long, bucket long, keys binary, counts binary"
 _COUNTS_ARROW = pa.schema([("chunk", pa.int64()), ("bucket", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
-_SETS = "id long, size long, copies string, keys array<long>, shingles binary"
+_SETS = "id long, size long, copies string, keys array<long>, sketch array<long>, shingles binary"
 _SETS_ARROW = pa.schema(
-    [("id", pa.int64()), ("size", pa.int64()), ("copies", pa.string()), ("keys", pa.list_(pa.int64())), ("shingles", pa.binary())]
+    [("id", pa.int64()), ("size", pa.int64()), ("copies", pa.string()), ("keys", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64())), ("shingles", pa.binary())]
 )
 
 
@@ -117,12 +121,14 @@ def _index_keys(doc: np.ndarray, shingle: np.ndarray, count: np.ndarray, sizes:
     n = sizes[doc]
     rank = np.arange(len(doc)) - starts[doc]
     prefix = n - (percent * n + 99) // 100
+    # Without a shared shingle in the shortest prefix a document has no partner.
+    touched = np.bincount(doc, (rank <= prefix) & (count > 1), len(sizes))[doc] > 0
     docs, keys = [], []
     # Sizes of two similar sets lie in the same or in neighbouring bands; each set is indexed for both.
     band = np.floor(np.log(np.maximum(n, 1)) / np.log(100 / percent) + 1e-9)
     for shift in (0, 1):
         classes = ((100 / percent) ** (band + shift) / 12).astype(np.int64)
-        inside = (rank < prefix + classes + 1) & (count > 1)
+        inside = touched & (rank < prefix + classes + 1) & (count > 1)
         alone = inside & ((count <= FREQUENT) | (classes == 0))
         docs.append(doc[alone])
         keys.append(shingle[alone])
@@ -133,6 +139,21 @@ def _index_keys(doc: np.ndarray, shingle: np.ndarray, count: np.ndarray, sizes:
     return np.concatenate(docs), np.concatenate(keys)
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    odd = np.bincount((shingles % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether sizes and sketches of two sets leave room for the similarity.
+
+    Every bit in which the sketches differ stands for a shingle that only one has.
+    """
+    one, other = F.col(f"{a}.size"), F.col(f"{b}.size")
+    differ = sum(F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH_BITS // 64))
+    return (100 * one >= percent * other) & (100 * other >= percent * one) & ((100 + percent) * differ <= (100 - percent) * (one + other))
+
+
 def _verify(percent: int):
     def check(batches):
         for batch in batches:
@@ -151,34 +172,39 @@ def _verify(percent: int):
 
 def _links(sets: DataFrame, percent: int, created: list[str]) -> list[DataFrame]:
     """Links that connect all similar sets of ``sets`` (id, size, keys, shingles)."""
-    shingles = sets.select("id", "size", "shingles")
-    postings = materialize(sets.select("id", F.explode(F.array_distinct("keys")).alias("key")), created)
+    shingles = sets.select("id", "shingles")
+    indexed = sets.select(F.struct("id", "size", "sketch").alias("set"), F.explode(F.array_distinct("keys")).alias("key"))
+    shared = indexed.groupBy("key").count().where("count > 1")
+    alone = F.struct(F.lit(1).cast("long").alias("members"), F.col("set.id").alias("component"), "set")
+    postings = materialize(indexed.join(shared, "key", "left_semi").select("key", alone.alias("own")), created)
     found: list[DataFrame] = []
-    pivots = 1
+    pivots, component = 1, None
     while True:
-        slot = F.pmod(F.xxhash64("id"), F.lit(pivots))
-        chosen = postings.groupBy("key", slot.alias("slot")).agg(F.min("id").alias("a"))
-        pairs = (
-            postings.join(chosen, "key").where("a != id")
-            .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
-        )
-        sided = pairs.join(shingles.toDF("a", "a_size", "a_shingles"), "a").join(shingles.toDF("b", "b_size", "b_shingles"), "b")
-        near = sided.where((100 * F.col("a_size") >= percent * F.col("b_size")) & (100 * F.col("b_size") >= percent * F.col("a_size")))
-        found.append(materialize(near.select("a", "b", "a_shingles", "b_shingles").mapInArrow(_verify(percent), "a long, b long"), created))
+        slot = F.pmod(F.xxhash64("own.set.id"), F.lit(pivots))
+        # The smallest component first: one outsider among many copies is settled by meeting them once.
+        chosen = postings.groupBy("key", slot.alias("slot")).agg(F.min("own").alias("pivot"))
+        apart = F.col("own.component") != F.col("pivot.component")
+        met = postings.alias("p").join(chosen.alias("c"), (F.col("p.key") == F.col("c.key")) & apart & _may_link("own.set", "pivot.set", percent))
+        pairs = met.select(F.least("own.set.id", "pivot.set.id").alias("a"), F.greatest("own.set.id", "pivot.set.id").alias("b")).distinct()
+        sided = pairs.join(shingles.toDF("a", "a_shingles"), "a").join(shingles.toDF("b", "b_shingles"), "b")
+        found.append(materialize(sided.mapInArrow(_verify(percent), "a long, b long"), created))
         every = found[0]
         for links in found[1:]:
             every = every.union(links)
         # A pivot has met every other document under its key; documents of one component need not meet.
-        component = components_of_links(every)
+        if component is None or not found[-1].isEmpty():
+            component = components_of_links(every)
+        sizes = component.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
+        now = F.struct(F.coalesce("members", F.lit(1)).cast("long").alias("members"), F.coalesce("component", "id").alias("component"), F.col("own.set").alias("set"))
         left = (
-            postings.join(chosen.select("key", F.col("a").alias("id")), ["key", "id"], "left_anti")
-            .join(component, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+            postings.withColumn("id", F.col("own.set.id")).join(chosen.select("key", F.col("pivot.set.id").alias("id")), ["key", "id"], "left_anti")
+            .join(component.join(sizes, "component"), "id", "left").select("key", now.alias("own"))
         )
-        apart = left.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-        postings = materialize(left.join(apart.select("key"), "key", "left_semi").select("id", "key"), created)
+        open_keys = left.groupBy("key").agg(F.min("own.component").alias("low"), F.max("own.component").alias("high")).where("low != high")
+        postings = materialize(left.join(open_keys, "key", "left_semi").select("key", "own"), created)
         if postings.isEmpty():
             return found
-        pivots *= 8
+        pivots *= 16
 
 
 def group_similar_documents(
@@ -218,13 +244,14 @@ def group_similar_documents(
         order = np.argsort(key_docs, kind="stable")
         keys, ends = keys[order].view(np.int64), np.cumsum(np.bincount(key_docs, minlength=len(texts)))
         set_ends = np.cumsum(sizes)
-        out: dict[str, list] = {"copies": [], "keys": [], "shingles": []}
+        out: dict[str, list] = {"copies": [], "keys": [], "sketch": [], "shingles": []}
         for i, size in enumerate(sizes):
             mine = keys[ends[i - 1] if i else 0 : ends[i]]
             whole = found[set_ends[i] - size : set_ends[i]]
             alone = not len(mine)
             out["copies"].append(None if alone else f"{size}-{int(whole.sum()):x}-{int(_mixed(whole).sum()):x}")
             out["keys"].append(None if alone else mine)
+            out["sketch"].append(None if alone else _sketch(whole))
             out["shingles"].append(None if alone else whole.tobytes())
         return pa.table({"id": pc.struct_field(rows, "id"), "size": sizes, **out}, schema=_SETS_ARROW)
 
