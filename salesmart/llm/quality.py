@@ -48,7 +48,7 @@ def class_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
     levels = np.quantile(positive, np.linspace(0, 0.9, 91))
     above_p = np.array([(positive >= x).mean() for x in levels])
     above_u = np.array([(unlabelled >= x).mean() for x in levels])
-    margin = 1 / np.sqrt(len(unlabelled)) + 1 / np.sqrt(len(positive))
+    margin = np.sqrt(above_u * (1 - above_u) / len(unlabelled)) + np.sqrt(above_p * (1 - above_p) / len(positive))
     return float(np.clip(np.min((above_u + margin) / above_p), 0.05, 0.98))
 
 
