@@ -48,7 +48,7 @@ def class_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
     levels = np.quantile(positive, np.linspace(0, 0.9, 91))
     above_p = np.array([(positive >= x).mean() for x in levels])
     above_u = np.array([(unlabelled >= x).mean() for x in levels])
-    margin = np.sqrt(above_u * (1 - above_u) / len(unlabelled)) + np.sqrt(above_p * (1 - above_p) / len(positive))
+    margin = 1 / np.sqrt(len(unlabelled)) + 1 / np.sqrt(len(positive))
     return float(np.clip(np.min((above_u + margin) / above_p), 0.05, 0.98))
 
 
@@ -98,7 +98,7 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sample(rows: DataFrame, count: int) -> np.ndarray:
     chosen = rows.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(1_000_000 * min(1, SAMPLE / max(count, 1))))
     found = chosen.select("good", "text").mapInArrow(_features, "good boolean, features binary").select("features").toArrow()
-    return np.frombuffer(b"".join(found["features"].to_pylist()), np.float32).reshape(len(found), -1)
+    return np.array([np.frombuffer(x, np.float32) for x in found["features"].to_pylist()])
 
 
 def fit_quality(docs: DataFrame, good: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> QualityModel | None:

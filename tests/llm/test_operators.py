@@ -165,10 +165,10 @@ def test_quality_on_held_out_texts(spark):
     # Made-up texts: plain sentences are good, shouted ones are not.
     draw = random.Random(2)
     plain = lambda: " ".join(draw.choice(["the", "river", "runs", "by", "a", "quiet", "town"]) for _ in range(40)) + "."
-    rows = [(i, plain().upper() + "!!!" if i % 4 == 0 else plain()) for i in range(800)] + [(900, None), (901, "")]
+    rows = [(i, plain().upper() + "!!!" if i % 4 == 0 else plain()) for i in range(4000)] + [(4000, None), (4001, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    good = docs.where("doc_id % 4 != 0 and doc_id < 800").select("doc_id")
-    scored = score_quality(docs, fit_quality(docs, good, F.col("doc_id") % 5 != 0)).where("doc_id % 5 = 0 and doc_id < 800").collect()
+    good = docs.where("doc_id % 4 != 0 and doc_id < 4000").select("doc_id")
+    scored = score_quality(docs, fit_quality(docs, good, F.col("doc_id") % 5 != 0)).where("doc_id % 5 = 0 and doc_id < 4000").collect()
     assert all((r.score >= 0.3) == (r.doc_id % 4 != 0) for r in scored)
     assert {r.score for r in score_quality(docs, fit_quality(docs, good.limit(0), F.lit(True))).collect()} == {0.5}
 
