@@ -175,15 +175,18 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
         texts = [normal_text(text) for text in texts]
         return found, texts, learned
 
-    def unique(values: np.ndarray, learned: np.ndarray):
-        keys, place = np.unique(values, return_inverse=True)
-        return keys, place, np.bincount(place[learned], minlength=len(keys)).astype(np.uint32)
+    def unique(values: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        keys = np.unique(values)
+        own, times = np.unique(values[learned], return_counts=True)
+        counts = np.zeros(len(keys), np.uint32)
+        counts[np.searchsorted(keys, own)] = times
+        return keys, counts
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
         _, texts, learned = distinct(table)
         words = Words.of(texts)
-        keys, _, counts = unique(words.hashes, np.repeat(learned, words.lengths))
-        grams, _, gram_counts = unique(byte_strings(texts, ORDER), np.repeat(learned, [len(x) for x in texts]))
+        keys, counts = unique(words.hashes, np.repeat(learned, words.lengths))
+        grams, gram_counts = unique(byte_strings(texts, ORDER), np.repeat(learned, [len(x) for x in texts]))
         home = _home(grams, buckets)
         order = np.argsort(home, kind="stable")
         grams, gram_counts = grams[order], gram_counts[order]

@@ -162,15 +162,19 @@ def test_text_scores_beat_word_frequencies_and_base_is_exact(spark, docs, texts)
 
 
 def test_quality_on_held_out_texts(spark):
-    # Made-up texts: plain sentences are good, shouted ones are not.
-    draw = random.Random(2)
-    plain = lambda: " ".join(draw.choice(["the", "river", "runs", "by", "a", "quiet", "town"]) for _ in range(40)) + "."
-    rows = [(i, plain().upper() + "!!!" if i % 4 == 0 else plain()) for i in range(4000)] + [(4000, None), (4001, "")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    good = docs.where("doc_id % 4 != 0 and doc_id < 4000").select("doc_id")
-    scored = score_quality(docs, fit_quality(docs, good, F.col("doc_id") % 5 != 0)).where("doc_id % 5 = 0 and doc_id < 4000").collect()
-    assert all((r.score >= 0.3) == (r.doc_id % 4 != 0) for r in scored)
-    assert {r.score for r in score_quality(docs, fit_quality(docs, good.limit(0), F.lit(True))).collect()} == {0.5}
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").join(labels, "doc_id")
+    good = labels.where("quality = 1")
+    scored = score_quality(docs, fit_quality(docs, good, F.col("doc_id") % 5 != 0)).where("doc_id % 5 = 0")
+    rows = scored.select((F.col("score") >= 0.3).alias("kept"), (F.col("quality") == 1).alias("good")).collect()
+    assert sum(r.kept == r.good for r in rows) >= 0.98 * len(rows)
+    assert sum(r.good and not r.kept for r in rows) <= 0.005 * len(rows)
+
+
+def test_quality_without_trusted_texts(spark, docs):
+    model = fit_quality(docs, docs.limit(0), F.lit(True))
+    assert {r.score for r in score_quality(docs, model).collect()} == {0.5}
 
 
 def test_vector_operators(spark):
