@@ -83,10 +83,10 @@ class QualityModel:
             # Mean of log(1 + exp(g)), the loss as a bad text, over both samples.
             bad = -np.log1p(-np.minimum(at_u, 1 - 1e-9)).mean() + self.prior * np.log1p(-np.minimum(at_p, 1 - 1e-9)).mean()
             slope_bad = u.T @ at_u / len(u) - self.prior * (p.T @ at_p) / len(p)
-            slope = self.prior * (p.T @ (at_p - 1)) / len(p) + slope_bad if bad >= 0 else -slope_bad
+            slope = self.prior * (p.T @ (at_p - 1)) / len(p) + (slope_bad if bad >= 0 else 0)
             slope[1:] += 1e-3 * self.weights[1:]
             momentum, square = 0.9 * momentum + 0.1 * slope, 0.99 * square + 0.01 * slope**2
-            self.weights -= 0.05 * (momentum / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+            self.weights -= 0.05 * (1 - step / (_STEPS + 1)) * (momentum / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

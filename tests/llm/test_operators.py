@@ -164,9 +164,9 @@ def test_text_scores_beat_word_frequencies_and_base_is_exact(spark, docs, texts)
 def test_quality_on_held_out_texts(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    docs = spark.read.parquet(f"{folder}/documents.parquet").join(labels, "doc_id")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
     good = labels.where("quality = 1")
-    scored = score_quality(docs, fit_quality(docs, good, F.col("doc_id") % 5 != 0)).where("doc_id % 5 = 0")
+    scored = score_quality(docs, fit_quality(docs, good, F.col("doc_id") % 5 != 0)).where("doc_id % 5 = 0").join(labels, "doc_id")
     rows = scored.select((F.col("score") >= 0.3).alias("kept"), (F.col("quality") == 1).alias("good")).collect()
     assert sum(r.kept == r.good for r in rows) >= 0.98 * len(rows)
     assert sum(r.good and not r.kept for r in rows) <= 0.005 * len(rows)
