@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Store prices carry at most two decimals and parsed prices at most four.
-PRICE_DECIMAL = "decimal(18,4)"
-QUANTITY_DECIMAL = "decimal(18,0)"
+# Wide enough for every price and quantity that the load accepts.
+PRICE_DECIMAL = "decimal(38,4)"
+QUANTITY_DECIMAL = "decimal(19,0)"
 
 
 def _col(c: Column | str) -> Column:

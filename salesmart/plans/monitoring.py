@@ -50,12 +50,15 @@ def ragged_export_rows(wide: DataFrame) -> DataFrame:
 
 
 def late_export_files(exports: DataFrame, days: int = 30) -> DataFrame:
-    """Files that landed more than ``days`` days after the latest valid order date in them."""
-    lines = split_lists(exports).where(~is_short_line())
+    """Files that landed more than ``days`` days after the latest valid order date in them.
+
+    Short lines hold no order dates, but count for when the file landed.
+    """
+    lines = split_lists(exports)
     per_line = lines.select(
         "SourceFile",
         "ReceivedAt",
-        F.array_max(F.transform("OrderDate", parse_order_date)).alias("_latest"),
+        F.when(~is_short_line(), F.array_max(F.transform("OrderDate", parse_order_date))).alias("_latest"),
     )
     per_file = per_line.groupBy("SourceFile").agg(
         F.max("ReceivedAt").alias("ReceivedAt"), F.max("_latest").alias("LatestOrderDate")

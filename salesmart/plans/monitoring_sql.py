@@ -24,8 +24,9 @@ WHERE NOT (len(ProductName) = len(ProductCategory) AND len(ProductName) = len(Pr
 LATE_EXPORT_FILES = f"""WITH {_WIDE},
 pieces AS (SELECT SourceFile, ReceivedAt, {_date('OrderDate[i]')} AS d
            FROM accepted, range(1, len(OrderDate) + 1) t(i)),
-files AS (SELECT SourceFile, max(ReceivedAt) AS ReceivedAt, max(d) AS LatestOrderDate
-          FROM pieces GROUP BY SourceFile)
+landed AS (SELECT SourceFile, max(ReceivedAt) AS ReceivedAt FROM order_exports GROUP BY SourceFile),
+files AS (SELECT SourceFile, any_value(landed.ReceivedAt) AS ReceivedAt, max(d) AS LatestOrderDate
+          FROM pieces JOIN landed USING (SourceFile) GROUP BY SourceFile)
 SELECT SourceFile, ReceivedAt, LatestOrderDate,
        CAST(datediff('day', LatestOrderDate, CAST(ReceivedAt AS DATE)) AS BIGINT) AS DaysLate
 FROM files

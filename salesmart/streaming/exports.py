@@ -464,7 +464,8 @@ def late_window_totals_stream(
             "_before", F.lag("ReceivedAt").over(Window.orderBy("ReceivedAt"))
         )
         arrivals = arrivals.withColumn(
-            "_watermark", F.greatest("_before", prior_col) - F.expr(f"INTERVAL {int(delay_days)} DAYS")
+            # Whole UTC days, so that clock changes of the session's time zone do not shift it.
+            "_watermark", F.date_sub(utc_date(F.greatest("_before", prior_col)), int(delay_days))
         )
         pieces = unnest_parallel_lists(
             N.accepted(split_lists(new)),
@@ -475,7 +476,7 @@ def late_window_totals_stream(
             parse_quantity(F.col("QuantityOrdered")).alias("_qty"),
             parse_order_date(F.col("OrderDate")).alias("_date"),
         ).where(F.col("_qty").isNotNull() & F.col("_date").isNotNull())
-        late = F.col("_watermark").isNotNull() & (F.col("_date") < utc_date("_watermark"))
+        late = F.col("_watermark").isNotNull() & (F.col("_date") < F.col("_watermark"))
         monthly = (
             pieces.join(arrivals, "ReceivedAt")
             .groupBy(F.trunc("_date", "month").alias("Month"))
