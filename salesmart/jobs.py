@@ -11,9 +11,11 @@ checkpoint folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.operators.constraints import check_constraints as _check_constraints
 from salesmart.operators.dense_keys import assign_dense_keys as _assign_dense_keys
+from salesmart.plans import history as H
 from salesmart.plans import normalize as N
 from salesmart.plans import reports as R
 from salesmart.schema import StoreTables
@@ -118,6 +120,25 @@ def normalize_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole load from raw export files; row counts per table, and of the rejects."""
+    files, out_dir = scratch_dir(spark, "files"), scratch_dir(spark, "load")
+    X.write_export_files(spark.read.parquet(f"{data_dir.rstrip('/')}/export_files.parquet"), files)
+    counts = N.normalize_exports(spark, X.read_export_files(spark, files), out_dir, keep_rejects=True)
+    rejects = spark.read.parquet(f"{out_dir}/rejects.parquet")
+    return counts.unionByName(rejects.agg(F.count(F.lit(1)).alias("Rows")).withColumn("Table", F.lit("Rejects")))
+
+
+def customer_location_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each customer was, and from when until when."""
+    return H.customer_location_history(read_wide_orders(spark, data_dir))
+
+
+def sales_at_dated_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales at stored prices and at the prices in force on the order dates."""
+    return H.sales_at_dated_prices(read_wide_orders(spark, data_dir), store_tables(spark, data_dir))
+
+
 def exports_region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalize the exports, then total sales per region on the tables the load built."""
     return R.region_totals(_load(spark, data_dir).tables())
@@ -136,6 +157,13 @@ def resolve_product_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------- store tools
 
 
+def build_sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store as one wide table split by month, in a new folder."""
+    from salesmart.plans.store_tools import build_sales_mart as build
+
+    return build(spark, store_tables(spark, data_dir), scratch_dir(spark, "mart"))
+
+
 def write_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the store to a new folder twice (overwrite), read back, verify, count."""
     from salesmart.plans.store_tools import copy_store

@@ -1,14 +1,13 @@
-"""Dense surrogate keys 1..n in a total sort order, without an unbounded single-task sort.
-
-A global ``row_number()`` moves every row into one task. That is only done
-when a count has shown the input to be small (``single_task_rows``). Beyond
-that, rows are range-partitioned on the sort key and sorted inside each
-partition; each row records its partition and its position there. That
-tagged table is written to the reliable checkpoint folder, because range
-bounds are sampled and a second evaluation could split rows differently. The
-per-partition row counts form a table with one row per partition, whose
-running sums are the partition offsets; it is broadcast (its size is the
-partition count) and added to every row's position.
+"""Dense surrogate keys 1..n in a total sort order, without a single-task sort.
+
+Rows are range-partitioned on the sort key and sorted inside each partition;
+each row records its partition and its position there. That tagged table is
+written to the reliable checkpoint folder, because range bounds are sampled
+and a second evaluation could split rows differently. The per-partition row
+counts form a table with one row per partition, whose running sums are the
+partition offsets; it is broadcast (its size is the partition count) and added
+to every row's position. Inputs of every size take this path; adaptive
+execution merges the neighbouring ranges of a small one.
 """
 
 from __future__ import annotations
@@ -20,45 +19,29 @@ from pyspark.sql import functions as F
 
 from salesmart.session import materialize
 
-# Largest input numbered in one sorted task.
-SINGLE_TASK_ROWS = 1_000_000
-
 
 def assign_dense_keys(
     df: DataFrame,
     order_by: Sequence[str | Column],
     id_col: str,
     partitions: int | None = None,
-    single_task_rows: int = SINGLE_TASK_ROWS,
     created: list[str] | None = None,
 ) -> DataFrame:
     """Add ``id_col`` numbering the rows 1..n without gaps in ``order_by`` order.
 
     ``order_by`` must be a total order (unique per row) for the numbering to
     be fully determined; rows equal on it get distinct, arbitrary numbers.
-    Folders written on the way are appended to ``created`` when given.
+    ``partitions`` fixes the number of ranges. The folder written on the way is
+    appended to ``created`` when given.
     """
     keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    # Written once, so the count and the numbering read the same rows and
-    # later consumers do not recompute the input's lineage.
-    source = materialize(df, created)
-    if single_task_rows > 0 and source.limit(single_task_rows + 1).count() <= single_task_rows:
-        return source.withColumn(id_col, F.row_number().over(Window.orderBy(*keys)).cast("bigint"))
-    return _range_numbering(source, keys, id_col, partitions, created)
-
-
-def _range_numbering(
-    df: DataFrame, keys: list[Column], id_col: str, partitions: int | None, created: list[str] | None
-) -> DataFrame:
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    tagged = materialize(
+        ranged.sortWithinPartitions(*keys)
         .withColumn("_dk_part", F.spark_partition_id())
-        .withColumn("_dk_row", F.monotonically_increasing_id())
+        .withColumn("_dk_row", F.monotonically_increasing_id()),
+        created,
     )
-    tagged = materialize(tagged, created)
     sizes = tagged.groupBy("_dk_part").agg(
         F.count(F.lit(1)).alias("_dk_rows"), F.min("_dk_row").alias("_dk_first")
     )

@@ -22,7 +22,7 @@ from salesmart.operators.dense_keys import assign_dense_keys
 from salesmart.operators.lookups import highest_id_lookup
 from salesmart.plans.normalize import NormalizedLoad
 from salesmart.schema import LINE_KEY, StoreTables
-from salesmart.sources.store import read_table, write_store
+from salesmart.sources.store import read_table, replace_store, staging_folder, write_store
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -53,8 +53,9 @@ def merge_export_batch(
     """Merge export lines into ``store``; write the updated store and rejects to ``out_dir``.
 
     ``ledger`` is a Parquet folder of already merged (SourceFile, LineNo)
-    keys; it is appended to only after every table is written. Returns the
-    row count of each updated table.
+    keys; it is appended to only after every table is written. ``out_dir`` may
+    be the store's own folder: its tables are replaced once all new ones are
+    written. Returns the row count of each updated table.
     """
     out_dir = out_dir.rstrip("/")
     if _path_exists(spark, ledger):
@@ -161,7 +162,9 @@ def merge_export_batch(
 
         merged = StoreTables(region=region, country=country, category=category, customer=customer,
                              product=product, order_detail=order_detail)
-        write_store(merged.as_dict(), out_dir)
+        staged = staging_folder(out_dir)
+        write_store(merged.as_dict(), staged)
+        replace_store(spark, staged, out_dir)
         load.wide.select(*LINE_KEY).write.mode("append").parquet(ledger)
     finally:
         load.release()

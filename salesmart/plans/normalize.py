@@ -40,7 +40,7 @@ from salesmart.operators.unnest import unnest_parallel_lists
 from salesmart.schema import LINE_KEY, LIST_FIELDS, LOAD_TABLE_NAMES, StoreTables
 from salesmart.session import materialize, remove_created
 from salesmart.sources.exports import is_short_line, read_wide_orders
-from salesmart.sources.store import read_table, write_store
+from salesmart.sources.store import read_table, replace_store, staging_folder, write_store
 
 class RejectsFound(RuntimeError):
     """Raised by a load that found rejects and was not told to keep going."""
@@ -401,35 +401,43 @@ def normalize_exports(
     """Whole load: build the six tables, quarantine rejects, check, write as Parquet.
 
     Rejects are written to ``<out_dir>/rejects.parquet``. When there are any
-    and ``keep_rejects`` is false, the load stops before writing a table. After
-    writing, primary keys, not-null columns and foreign keys of the written
-    tables are checked, and a violation fails the load. Returns the row count
-    of each written table. Writing replaces earlier output in ``out_dir``.
+    and ``keep_rejects`` is false, the load stops before writing a table. Primary
+    keys, not-null columns and foreign keys of the written tables are checked
+    before they take the place of earlier ones in ``out_dir``; a violation
+    fails the load and leaves the earlier tables as they were. Returns the row
+    count of each written table.
     """
     return write_load(spark, NormalizedLoad(exports), out_dir, keep_rejects)
 
 
-def write_load(spark: SparkSession, load: NormalizedLoad, out_dir: str, keep_rejects: bool = False) -> DataFrame:
+def write_load(
+    spark: SparkSession, load: NormalizedLoad, out_dir: str, keep_rejects: bool = False, in_place: bool = False
+) -> DataFrame:
     """Write a load's rejects and six tables to ``out_dir``, check them, count them.
 
     The load's intermediate tables are removed once its tables are written.
+    ``in_place`` overwrites earlier tables before the check, for stores that are
+    rebuilt from a log again and again.
     """
     out_dir = out_dir.rstrip("/")
+    folder = out_dir if in_place else staging_folder(out_dir)
     try:
         load.rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects.parquet")
         reject_count = spark.read.parquet(f"{out_dir}/rejects.parquet").count()
         if reject_count and not keep_rejects:
             raise RejectsFound(f"{reject_count} rejected lines or elements; see {out_dir}/rejects.parquet")
         tables = load.tables().as_dict()
-        write_store(tables, out_dir)
+        write_store(tables, folder)
     finally:
         load.release()
-    written = {name: read_table(spark, out_dir, name) for name in tables}
+    written = {name: read_table(spark, folder, name) for name in tables}
     violations = check_constraints(StoreTables.from_dict(written)).where(F.col("Violations") > 0)
     bad = violations.collect()
     if bad:
         raise RuntimeError(f"written store violates constraints: {[r.asDict() for r in bad]}")
-    return row_counts(spark, written)
+    if not in_place:
+        replace_store(spark, folder, out_dir)
+    return row_counts(spark, {name: read_table(spark, out_dir, name) for name in tables})
 
 
 # -------------------------------------------------- resolving against a store

@@ -146,8 +146,7 @@ def top_country_per_region(store: StoreTables) -> DataFrame:
 # ------------------------------------------------------------------ calendar
 
 
-def customer_quarterly_sales(store: StoreTables) -> DataFrame:
-    """Sales per customer per calendar quarter, rounded to whole units."""
+def _quarterly_sales(store: StoreTables) -> DataFrame:
     return (
         priced_lines(store)
         .groupBy(
@@ -156,15 +155,19 @@ def customer_quarterly_sales(store: StoreTables) -> DataFrame:
             "CustomerID",
         )
         .agg(rounded(F.sum(AMOUNT), 0).alias("Total"))
-        .orderBy("Year", "Quarter", "CustomerID")
     )
 
 
+def customer_quarterly_sales(store: StoreTables) -> DataFrame:
+    """Sales per customer per calendar quarter, rounded to whole units."""
+    return _quarterly_sales(store).orderBy("Year", "Quarter", "CustomerID")
+
+
 def top_customers_per_quarter(store: StoreTables, top: int = 5) -> DataFrame:
     """The top customers of each quarter by rounded sales; ties at the cut kept."""
     by_quarter = Window.partitionBy("Quarter", "Year").orderBy(F.col("Total").desc())
     return (
-        customer_quarterly_sales(store)
+        _quarterly_sales(store)
         .withColumn("CustomerRank", F.rank().over(by_quarter).cast("bigint"))
         .where(F.col("CustomerRank") <= top)
         .orderBy("Year", "Quarter", "CustomerRank", "CustomerID")

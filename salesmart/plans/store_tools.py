@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.functions.money import line_amount, rounded
 from salesmart.schema import StoreTables
 from salesmart.sources.store import read_table, write_store
 
@@ -26,6 +27,28 @@ GROUP BY r.Region, year(o.OrderDate)
 """
 
 
+def build_sales_mart(spark: SparkSession, store: StoreTables, folder: str) -> DataFrame:
+    """One wide row per order line, written to ``folder`` split by month, for tools that cannot join.
+
+    Order lines that lack a row in any dimension are left out. A month's rows are
+    gathered into files of even size, however many lines it has.
+    """
+    mart = (
+        store.order_detail.join(store.product, "ProductID")
+        .join(store.category, "ProductCategoryID")
+        .join(store.customer, "CustomerID")
+        .join(store.country, "CountryID")
+        .join(store.region, "RegionID")
+        .select(
+            "OrderID", F.trunc("OrderDate", "month").cast("date").alias("Month"), "OrderDate", "CustomerID",
+            "FirstName", "LastName", "City", "Country", "Region", "ProductID", "ProductName", "ProductCategory",
+            "ProductUnitPrice", "QuantityOrdered", rounded(line_amount(), 2).alias("Amount"),
+        )
+    )
+    mart.hint("rebalance", "Month").write.mode("overwrite").partitionBy("Month").parquet(folder)
+    return spark.read.schema(mart.schema).parquet(folder).select(mart.columns)
+
+
 class CopyMismatch(RuntimeError):
     """Raised when a table read back differs from what was written."""
 

@@ -18,22 +18,13 @@ from salesmart.schema import EXPORT_SCHEMA, LINE_KEY, LIST_FIELDS, PAYLOAD_FIELD
 
 def read_export_table(spark: SparkSession, path: str) -> DataFrame:
     """Landed export lines stored as Parquet, read with the fixed schema."""
-    return spread_lines(spark.read.schema(EXPORT_SCHEMA).parquet(path))
+    return spark.read.schema(EXPORT_SCHEMA).parquet(path)
 
 
-def spread_lines(df: DataFrame) -> DataFrame:
-    """Spread export lines over all task slots when the scan gives fewer partitions.
-
-    An export line carries a customer's packed order lines, so a Parquet row
-    group holds few, heavy rows and a small landing can arrive as a single
-    split. Round-robin spreading (not hashing on a key, so no key or group of
-    copies can gather in one task) lets the parsing and unnesting run in
-    parallel; a scan that already has enough splits is left alone.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)
+def write_export_files(files: DataFrame, folder: str) -> None:
+    """Write the text in ``Content`` of each row to a file of its own in a new ``folder``."""
+    numbered = files.select(F.col("Content").alias("value"), F.monotonically_increasing_id().alias("file"))
+    numbered.write.partitionBy("file").text(folder)
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
@@ -41,7 +32,8 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
 
     No quoting: quotes are kept as text and empty fields stay ''. A line with
     fewer than eleven fields gets nulls in the missing ones (a short line);
-    extra fields are ignored. ``SourceFile`` is the file path, ``ReceivedAt``
+    extra fields are ignored. A blank name or order date counts as missing, and
+    a blank line is no line. ``SourceFile`` is the file path, ``ReceivedAt``
     the file's modification time and ``LineNo`` the line's number in its file
     (the header is line 1 and is dropped).
 
@@ -58,8 +50,6 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
         F.col("value"),
     )
     # One row per input split: its first row id and how many lines it holds.
-    # The table has one row per split, so it is bounded by input bytes divided
-    # by the split size and is safe to broadcast.
     splits = lines.groupBy("SourceFile", "_block").agg(
         F.min("_row").alias("_first_row"), F.count(F.lit(1)).alias("_lines")
     )
@@ -69,15 +59,18 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     splits = splits.withColumn(
         "_offset", F.coalesce(F.sum("_lines").over(earlier), F.lit(0))
     ).drop("_lines")
-    numbered = lines.join(F.broadcast(splits), ["SourceFile", "_block"]).withColumn(
+    numbered = lines.join(splits, ["SourceFile", "_block"]).withColumn(
         "LineNo", F.col("_offset") + F.col("_row") - F.col("_first_row") + 1
     )
     fields = F.split(F.col("value"), "\t", -1)
-    return numbered.filter(F.col("LineNo") >= 2).select(
+    payload = {name: F.get(fields, i) for i, name in enumerate(PAYLOAD_FIELDS)}
+    for name in ("Name", "OrderDate"):
+        payload[name] = F.when(strip_leading(payload[name]) != "", payload[name])
+    return numbered.filter((F.col("LineNo") >= 2) & (strip_leading("value") != "")).select(
         "SourceFile",
         "LineNo",
         "ReceivedAt",
-        *[F.get(fields, i).alias(name) for i, name in enumerate(PAYLOAD_FIELDS)],
+        *[field.alias(name) for name, field in payload.items()],
     )
 
 

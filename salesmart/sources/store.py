@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,33 @@ def write_store(tables: dict[str, DataFrame], folder: str) -> None:
         df.write.mode("overwrite").parquet(table_path(folder, name))
 
 
+def replace_store(spark: SparkSession, staged: str, folder: str) -> None:
+    """Move the tables of ``staged`` into ``folder``.
+
+    Tables that they replace are moved to a new folder ``_replaced-...`` inside
+    ``folder``, where they stay until the store's owner removes them.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    replaced = f"{folder.rstrip('/')}/_replaced-{uuid.uuid4().hex[:12]}"
+    for name in STORE_SCHEMAS:
+        target = path(table_path(folder, name))
+        if files.exists(target):
+            files.mkdirs(path(replaced))
+            _move(files, target, path(table_path(replaced, name)))
+        _move(files, path(table_path(staged, name)), target)
+
+
+def _move(files, source, target) -> None:
+    if not files.rename(source, target):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def staging_folder(folder: str) -> str:
+    """A new folder inside ``folder`` for tables that are not checked yet; readers of ``folder`` skip it."""
+    return f"{folder.rstrip('/')}/_new-{uuid.uuid4().hex[:12]}"
+
+
 def register_views(tables: StoreTables | dict[str, DataFrame]) -> None:
     """Register the tables as temporary views under their store names."""
     items = tables.as_dict() if isinstance(tables, StoreTables) else tables

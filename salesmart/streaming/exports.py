@@ -204,7 +204,7 @@ def export_load_stream(spark: SparkSession, source: str, state_dir: str, **optio
         finally:
             fresh.release()
         load = N.NormalizedLoad.from_parts(people, positions_log.through(batch_id), short_log.through(batch_id))
-        N.write_load(spark, load, store_dir, keep_rejects=True)
+        N.write_load(spark, load, store_dir, keep_rejects=True, in_place=True)
 
     run_export_stream(spark, source, state_dir, rebuild, keep_lines=False, **options)
     return N.row_counts(spark, {name: read_table(spark, store_dir, name) for name in STORE_TABLES})

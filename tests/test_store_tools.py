@@ -19,18 +19,23 @@ from salesmart.sources.store import load_store
 from .conftest import data_dir
 
 
-@pytest.mark.parametrize("single_task_rows", [0, 1_000_000])
+@pytest.mark.parametrize("ranges", [None, 5])
 @pytest.mark.parametrize("partitions", [1, 7])
-def test_dense_keys_do_not_depend_on_partitioning(spark, single_task_rows, partitions):
+def test_dense_keys_do_not_depend_on_partitioning(spark, ranges, partitions):
     lines = load_store(spark, data_dir("sf0.01")).order_detail.select("OrderID", "OrderDate")
     shuffled = lines.repartition(partitions, F.rand(seed=3))
-    numbered = assign_dense_keys(shuffled, ["OrderDate", "OrderID"], "LineNumber",
-                                 partitions=5, single_task_rows=single_task_rows)
+    numbered = assign_dense_keys(shuffled, ["OrderDate", "OrderID"], "LineNumber", partitions=ranges)
     got = {r.OrderID: r.LineNumber for r in numbered.collect()}
     expected = {oid: i + 1 for i, (_, oid) in enumerate(sorted((r.OrderDate, r.OrderID) for r in lines.collect()))}
     assert got == expected
 
 
+@pytest.mark.parametrize("rows", [0, 1, 3])
+def test_dense_keys_of_fewer_rows_than_ranges(spark, rows):
+    numbered = assign_dense_keys(spark.range(rows), ["id"], "n", partitions=6)
+    assert sorted((r.id, r.n) for r in numbered.collect()) == [(i, i + 1) for i in range(rows)]
+
+
 def test_constraint_checks_find_planted_violations(spark):
     store = load_store(spark, data_dir("sf0.01"))
     clean = {(r.Table, r.Constraint): r.Violations for r in check_constraints(store).collect()}
