@@ -1,4 +1,7 @@
-"""Hand-worked cases of location history, dated prices, raw export files, the wide sales table and safe replacement."""
+"""Hand-worked cases of location history, dated prices, raw export files, the wide sales table and safe replacement.
+
+The names, places and deliberately broken lines are made up for these tests.
+"""
 
 from __future__ import annotations
 
@@ -7,9 +10,9 @@ import tempfile
 
 import pytest
 
+from salesmart.plans import normalize as N
 from salesmart.plans.history import customer_location_history, sales_at_dated_prices
 from salesmart.plans.merge import merge_export_batch
-from salesmart.plans import normalize as N
 from salesmart.plans.store_tools import build_sales_mart
 from salesmart.schema import EXPORT_SCHEMA
 from salesmart.sources.exports import read_export_files, read_wide_orders, write_export_files
@@ -59,8 +62,6 @@ def test_order_lines_take_the_latest_price_up_to_their_day(spark, exports):
          (4, 1, 3, dt.date(2024, 2, 1), 5)], store.order_detail.schema)
     assert [(r.ProductID, r.ProductUnitPrice) for r in store.product.orderBy("ProductID").collect()] == [
         (1, 2.0), (2, 2.5), (3, 3.0)]
-    if store.order_detail.columns[1] == "ProductID":
-        sold = sold.selectExpr("OrderID", "CustomerID as ProductID", "ProductID as CustomerID", "OrderDate", "QuantityOrdered")
     priced = type(store).from_dict(store.as_dict() | {"order_detail": sold})
     got = sales_at_dated_prices(read_wide_orders(exports), priced).orderBy("Month").collect()
     # January: 1 line before any price (3.00), then 2 and 1 at 2.50, the higher price of the 5th.
