@@ -30,11 +30,31 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     return scored.where(F.col("score") >= LEAST_QUALITY).drop("score")
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, a number of each row's own, in the order of ``doc_id`` (rows without one last).
+
+    Ids that are all different are such numbers already. Otherwise the numbered
+    rows are written, as a second evaluation could number them differently.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        return docs.withColumn("_row", F.col("doc_id"))
+    # The second column spreads rows that share an id over several tasks.
+    order = [F.col("doc_id").asc_nulls_last(), F.col("_place")]
+    placed = docs.withColumn("_place", F.monotonically_increasing_id()).repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(placed.withColumn("_row", F.monotonically_increasing_id()).drop("_place"))
+
+
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies, and all that have none."""
-    groups = group_similar_documents(docs)
-    copies = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near copies, one with the smallest id, and all that have none.
+
+    Every row is a document of its own, also if it shares its id or has none:
+    of a document delivered twice one row stays, and different texts under one
+    id both stay.
+    """
+    numbered = _numbered(docs)
+    groups = group_similar_documents(numbered, "_row")
+    copies = groups.where("_row != component_id").select("_row")
+    return numbered.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
