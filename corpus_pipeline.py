@@ -64,14 +64,16 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often, and as much of them, as their source's weight asks for."""
-    return mixed_documents(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """The documents' words in blocks, each source as often as its weight asks for, in the order of the mix and its shards."""
+    mixed = mixed_documents(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return mixed.repartitionByRange("place", "at").sortWithinPartitions("place", "at")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document, with an end id."""
+    """Token ids of every stretch of the mix, with an end id where its document ends."""
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return encode_texts(docs, model_file).withColumn("n_tokens", F.size("ids").cast("long")).drop("decoded")
+    ids = F.when(F.col("ends"), F.col("ids")).otherwise(F.slice("ids", F.lit(1), F.size("ids") - 1))
+    return encode_texts(docs, model_file).withColumn("ids", ids).withColumn("n_tokens", F.size("ids").cast("long")).drop("decoded")
 
 
 STAGES = [

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from salesmart.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
+#: A word with the white space before it, and the last one also with what follows.
+_LAID_OUT = r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+(?:[\x20\x09-\x0D]+\z)?"
 #: Words of a block.
 BLOCK = 64
 #: A source appears at most so many times in the mix.
@@ -116,8 +118,10 @@ def mix_sources(
     """One row per document: (id, size, source_size, target, taken, pieces).
 
     ``taken`` counts the document's words in the mix, repeats included.
-    ``pieces`` lists its stretches of words as (first, words, uses), in order,
-    first counted from 1. Null texts have no words; documents without a source
+    ``pieces`` lists its stretches of words as (first, words, at, slots), in
+    order: ``first`` counts from 1, ``at`` is the number of words before the
+    stretch in its block, and ``slots`` holds the (place, shard) of every slot
+    that got the block. Null texts have no words; documents without a source
     form one of their own, the last in order. Rows that repeat an id are
     mixed as documents of their own.
     """
@@ -125,17 +129,22 @@ def mix_sources(
         docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
     )
     targets = materialize(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"))))
-    uses = draw_slots(targets, shards, seed).groupBy("source", "block").agg(F.count(F.lit(1)).alias("uses"))
+    uses = draw_slots(targets, shards, seed).groupBy("source", "block").agg(
+        F.count(F.lit(1)).alias("uses"), F.sort_array(F.collect_list(F.struct("place", "shard"))).alias("slots")
+    )
     end = F.col("start") + F.col("size")
     blocks = F.sequence(F.floor(F.col("start") / BLOCK), F.floor((end - 1) / BLOCK))
     cut = _spans(sized.where("size > 0")).withColumn("block", F.explode(blocks)).alias("d")
     joined = cut.join(uses.alias("u"), F.col("d.source").eqNullSafe(F.col("u.source")) & (F.col("d.block") == F.col("u.block")), "left")
     first = F.greatest(F.col("start"), F.col("d.block") * BLOCK)
     words = F.least(end, (F.col("d.block") + 1) * BLOCK) - first
-    piece = F.struct((first - F.col("start") + 1).alias("first"), words.alias("words"), F.coalesce("uses", F.lit(0)).alias("uses"))
-    taken = (
-        joined.select("id", "d.source", "size", "start", piece.alias("piece")).groupBy("id", "source", "size", "start")
-        .agg(F.sum(F.col("piece.words") * F.col("piece.uses")).alias("taken"), F.sort_array(F.collect_list("piece")).alias("pieces"))
+    # Columns of their own, so that a caller who only counts words does not gather the slots.
+    stretches = joined.select(
+        "id", "d.source", "size", "start", (first - F.col("start") + 1).alias("first"), words.alias("words"),
+        (first - F.col("d.block") * BLOCK).alias("at"), F.coalesce("uses", F.lit(0)).alias("uses"), F.coalesce("slots", F.array()).alias("slots"),
+    )
+    taken = stretches.groupBy("id", "source", "size", "start").agg(
+        F.sum(F.col("words") * F.col("uses")).alias("taken"), F.sort_array(F.collect_list(F.struct("first", "words", "at", "slots"))).alias("pieces")
     )
     empty = sized.where("size = 0").select("id", "source", "size", F.lit(0).cast("long").alias("taken"), F.array().cast(taken.schema["pieces"].dataType).alias("pieces"))
     every = taken.drop("start").unionByName(empty)
@@ -146,21 +155,33 @@ def mix_sources(
 def mixed_documents(
     docs: DataFrame, text_col: str = "text", source_col: str = "source", shards: int = 64, seed: int = 1
 ) -> DataFrame:
-    """The mix as documents: the columns of ``docs``, a row for each time the mix takes one.
+    """The mix itself: a row for every stretch of a document in every slot.
 
-    A row's text is the words that this use takes; a document taken whole keeps
-    its text as it is, and one of which the mix takes nothing is left out. Rows
-    that are equal in all columns are used alike.
+    Rows have the columns of ``docs``, with the stretch as text in its layout,
+    and ``shard``, ``place`` (number of the slot in the whole mix; those of a
+    shard are consecutive), ``at`` (words before the stretch in its slot) and
+    ``ends`` (whether the document ends with it). Ordered by place and at, they
+    are the mix, shard after shard. Input columns of these names are replaced.
     """
+    docs = docs.drop("shard", "place", "at", "ends")
+    others = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
     key = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])
-    keyed = docs.select(F.struct("*").alias("row"), key.alias("key"), F.col(text_col).alias("text"), F.col(source_col).alias("source"))
-    mixed = mix_sources(keyed, "key", "text", "source", shards, seed).where("taken > 0").dropDuplicates(["id"]).select(F.col("id").alias("key"), "pieces")
-    uses = F.explode(F.sequence(F.lit(1), F.array_max(F.col("pieces.uses")).cast("int"))).alias("use")
-    used = keyed.join(mixed, "key").select("row", "text", "pieces", uses)
-    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
-    taken = F.filter("pieces", lambda piece: piece["uses"] >= F.col("use"))
-    cut = F.array_join(F.flatten(F.transform(taken, lambda piece: F.slice(F.col("words"), piece["first"].cast("int"), piece["words"].cast("int")))), " ")
-    whole = F.size(taken) == F.size("pieces")
-    text = F.when(whole, F.col("text")).otherwise(cut)
-    found = used.withColumn("words", F.when(~whole, words)).withColumn("mixed", text)
-    return found.select(*[F.col("mixed").alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns])
+    keyed = docs.select(F.struct(F.lit(0).alias("_"), *others).alias("row"), key.alias("key"), F.col(text_col).alias("text"), F.col(source_col).alias("source"))
+    mixed = mix_sources(keyed, "key", "text", "source", shards, seed).where("taken > 0").select(F.col("id").alias("key"), "size", "pieces")
+    # Equal rows have pieces of their own each, and one text that serves them all.
+    used = keyed.select("key", "row", "text").dropDuplicates(["key"]).join(mixed, "key")
+
+    def stretches(words: Column) -> Column:
+        def in_slots(piece: Column) -> Column:
+            cut = F.array_join(F.slice(words, piece["first"].cast("int"), piece["words"].cast("int")), "")
+            text = F.when(piece["first"] > 1, F.regexp_replace(cut, "^ ", "")).otherwise(cut)
+            ends = piece["first"] + piece["words"] > F.col("size")
+            return F.transform(piece["slots"], lambda slot: F.struct(slot["shard"].alias("shard"), slot["place"].alias("place"), piece["at"].alias("at"), ends.alias("ends"), text.alias("text")))
+
+        return F.flatten(F.transform("pieces", in_slots))
+
+    # As the element of an array, the words are extracted once and not for every piece.
+    words = F.array(F.regexp_extract_all("text", F.lit(_LAID_OUT), F.lit(0)))
+    found = used.select("row", F.explode(F.flatten(F.transform(words, stretches))).alias("stretch"))
+    columns = [F.col("stretch.text" if c == text_col else f"row.`{c}`").alias(c) for c in docs.columns]
+    return found.select(*columns, "stretch.shard", "stretch.place", "stretch.at", "stretch.ends")

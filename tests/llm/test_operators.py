@@ -17,7 +17,7 @@ from salesmart.llm.quality import fit_quality, score_quality
 from salesmart.llm.repeated_passages import COVER, PERIOD, remove_repeated_passages
 from salesmart.llm.similar_documents import group_similar_documents
 from salesmart.llm.similar_vectors import group_similar_vectors
-from salesmart.llm.source_mix import mix_sources, mixed_documents, source_targets
+from salesmart.llm.source_mix import BLOCK, draw_slots, mix_sources, mixed_documents, source_targets, word_count
 from salesmart.llm.token_shards import PerfectHash, read_token_shards, write_token_shards
 from salesmart.llm.top_inner_products import top_inner_products
 
@@ -149,6 +149,28 @@ def test_source_mix(docs, texts):
     assert words == Counter({r.id: r.taken for r in rows if r.taken}) or sum(words.values()) == pytest.approx(sum(taken.values()), rel=0.05)
 
 
+def test_mix_fills_every_slot_of_every_shard(spark, docs, texts):
+    again = docs.unionByName(docs.where("doc_id in (3, 50)"))
+    rows = sorted(mixed_documents(again, shards=4).collect(), key=lambda r: (r.place, r.at))
+    sizes = again.groupBy("source").agg(F.sum(word_count(F.col("text"))).alias("source_size"))
+    drawn = {r.place: r for r in draw_slots(source_targets(sizes), 4, 1).collect()}
+    slots = defaultdict(list)
+    for row in rows:
+        slots[row.place].append(row)
+        assert (row.shard, row.source) == (drawn[row.place].shard, drawn[row.place].source)
+        assert row.text in texts[row.doc_id]
+        assert not row.ends or texts[row.doc_id].endswith(row.text)
+    assert slots.keys() == drawn.keys() == set(range(len(drawn)))
+    blocks = {}
+    for place, parts in slots.items():
+        lengths = [len(_words(r.text)) for r in parts]
+        assert [r.at for r in parts] == [sum(lengths[:i]) for i in range(len(parts))]
+        words = [w for r in parts for w in _words(r.text)]
+        assert blocks.setdefault((drawn[place].source, drawn[place].block), words) == words
+        assert len(words) == BLOCK or drawn[place].block == max(d.block for d in drawn.values() if d.source == drawn[place].source)
+    assert [r.shard for r in rows] == sorted(r.shard for r in rows)
+
+
 def test_text_scores_beat_word_frequencies_and_base_is_exact(spark, docs, texts):
     rows = score_texts(docs, F.col("doc_id") % 3 != 0).collect()
     tokens = {k: [*_words(t, lower=True), b"\n"] for k, t in texts.items()}
