@@ -77,7 +77,11 @@ class SentencePieces:
 
 
 class BytePieces:
-    """A byte-level BPE of the tokenizers library. Special tokens in a text are ordinary text."""
+    """A byte-level BPE of the tokenizers library.
+
+    Texts that contain one of its added tokens, such as an end mark, are left to
+    the library, which gives these tokens ids of their own.
+    """
 
     #: How such tokenizers split a text before they merge bytes.
     SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -92,7 +96,9 @@ class BytePieces:
         if before.get("type") != "ByteLevel" or before.get("add_prefix_space") or parts["normalizer"]:
             raise ValueError(f"{tokenizer_file} is no plain byte-level tokenizer")
         tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.whole = tokenizer.encode
         self.merge = tokenizer.model.tokenize
+        self.added = [token["content"] for token in parts["added_tokens"]]
         self.width = np.dtype(np.uint16 if tokenizer.get_vocab_size() <= 2**16 else np.uint32)
         # The vocabulary writes bytes that do not print as the characters from U+0100 on.
         shown = [b for b in range(256) if chr(b).isprintable() and b not in (0x20, 0xA0)]
@@ -115,6 +121,8 @@ class BytePieces:
 
     def encode(self, text: str) -> bytes:
         """The text's ids, packed in the smallest type that holds the vocabulary."""
+        if any(token in text for token in self.added):
+            return array(self.width.char, self.whole(text, add_special_tokens=False).ids).tobytes()
         words = words_of(text)
         first = words[0]
         if first and not first[0].isspace():

@@ -89,7 +89,6 @@ def test_token_shards_round_trip(spark, docs, texts, tmp_path):
 
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(file)
-    library.encode_special_tokens = True
     more = docs.unionByName(docs.where("doc_id = 3")).unionByName(docs.where("doc_id = 4").withColumn("doc_id", F.lit(None).cast("long")))
     listed = write_token_shards(more, tmp_path.as_uri(), file).collect()
     got = read_token_shards(spark, tmp_path.as_uri(), spark.createDataFrame(listed, "key long, shard long")).collect()
