@@ -26,6 +26,10 @@ from salesmart.llm.workers import send_package
 #: Texts of either kind that the model is fitted on, at most about so many.
 SAMPLE = 12_000
 _STEPS = 400
+#: Words of a block in which distinct ones are counted: longer texts repeat more words anyway.
+_BLOCK = 2000
+#: Place of the share of distinct words among the features.
+DISTINCT_SHARE = 257
 
 
 def text_features(text: bytes) -> np.ndarray:
@@ -33,8 +37,8 @@ def text_features(text: bytes) -> np.ndarray:
     words, lines = text.split(), text.split(b"\n")
     count = max(len(words), 1)
     again = sum(x == y for x, y in zip(words, words[1:], strict=False)) / count
-    recent = words[:2000]
-    shape = [again, len(set(recent)) / max(len(recent), 1), np.log1p(len(words)) / 10, min(len(text) / count, 40) / 40, len(set(lines)) / len(lines)]
+    distinct = sum(len(set(words[i : i + _BLOCK])) for i in range(0, len(words), _BLOCK)) / count
+    shape = [again, distinct, np.log1p(len(words)) / 10, min(len(text) / count, 40) / 40, len(set(lines)) / len(lines)]
     return np.concatenate([np.sqrt(np.bincount(np.frombuffer(text, np.uint8), minlength=256) / max(len(text), 1)), shape]).astype(np.float32)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from salesmart.llm.byte_model import score_texts
 from salesmart.llm.encoding import encode_texts
 from salesmart.llm.histogram_shards import shard_by_bytes
-from salesmart.llm.quality import fit_quality, score_quality
+from salesmart.llm.quality import DISTINCT_SHARE, fit_quality, score_quality, text_features
 from salesmart.llm.repeated_passages import COVER, PERIOD, remove_repeated_passages
 from salesmart.llm.similar_documents import group_similar_documents
 from salesmart.llm.similar_vectors import group_similar_vectors
@@ -182,6 +182,13 @@ def test_text_scores_beat_word_frequencies_and_base_is_exact(spark, docs, texts)
         assert row.score < 0
 
 
+def test_distinct_words_count_in_the_whole_text():
+    varied, again = (" ".join(f"w{i % n}" for i in range(6000)).encode() for n in (6000, 2000))
+    late = b" ".join(varied.split()[:2000] + [b"some", b"more"] * 2000)
+    distinct = [text_features(text)[DISTINCT_SHARE] for text in (varied, again, late)]
+    assert distinct == pytest.approx([1, 1, 2004 / 6000])
+
+
 def test_quality_on_held_out_texts(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
