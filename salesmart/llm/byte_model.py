@@ -4,7 +4,8 @@ The model is a trie of byte contexts of up to ``ORDER`` bytes, with a count for
 every byte that followed. A byte's probability is its share of the longest
 context, plus what this context escapes with times its probability in the
 next shorter one. The escape is estimated from how many bytes a context has
-seen only once or twice. What a longer context has predicted is excluded from the
+seen once, twice or more often: ``DISCOUNTS`` says how much of these counts is
+there by chance. What a longer context has predicted is excluded from the
 counts of the shorter one: it counts a byte once for each longer context.
 
 The trie grows with the corpus and is never in one place. A chunk of documents
@@ -26,11 +27,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.chunks import Words, buckets_of, in_chunks, ordered_rows, partitions_of
+from salesmart.llm.chunks import Words, buckets_of, distinct, in_chunks, ordered_rows, sizes_of
 from salesmart.session import materialize, remove_created
 
 #: Bytes of the longest context.
 ORDER = 6
+#: What is taken from counts of one, two, and three or more, and given to shorter contexts.
+DISCOUNTS = np.array([0.7, 1.1, 1.5])
 #: Log probabilities travel as whole multiples of 1 / UNIT.
 UNIT = 2048
 _ASK = "chunk long, bucket long, words binary, word_counts binary, grams binary, gram_counts binary"
@@ -81,11 +84,7 @@ class ContextLevel:
         self.contexts, start = np.unique(grams >> np.uint64(8), return_index=True)
         of = np.repeat(np.arange(len(start)), np.diff(np.append(start, len(grams))))
         total = np.add.reduceat(counts, start).astype(float)
-        # How often a byte that was seen once, twice or more in a context is there by chance.
-        ones, twos, threes, fours = (int((counts == i).sum()) + 1 for i in (1, 2, 3, 4))
-        rare = ones / (ones + 2 * twos)
-        off = np.clip([1 - 2 * rare * twos / ones, 2 - 3 * rare * threes / twos, 3 - 4 * rare * fours / threes], 0.1, [0.95, 1.9, 2.8])
-        discount = off[np.minimum(counts, 3) - 1]
+        discount = DISCOUNTS[np.minimum(counts, 3) - 1]
         self.share = (counts - discount) / total[of]
         self.escape = np.add.reduceat(discount, start) / total
 
@@ -149,7 +148,7 @@ def _short_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         for start in range(0, len(batch), 500):
             texts = [normal_text((text or "").encode()) for text in batch.column("text").slice(start, 500).to_pylist()]
-            grams, counts = np.unique(byte_strings(texts, 2), return_counts=True)
+            grams, counts = np.unique(byte_strings(texts, 2).astype(np.uint32), return_counts=True)
             yield pa.RecordBatch.from_pydict({"gram": grams.astype(np.int64), "count": counts})
 
 
@@ -162,28 +161,28 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     its tokens by smoothed frequency alone. Null texts count as empty. Without
     anything to learn from, all bytes are equally likely.
     """
-    buckets = partitions_of(docs)
+    chunks, buckets = sizes_of(docs, text_col)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.coalesce(learn, F.lit(False)).alias("learned"))
-    chunked = in_chunks(rows, "id", 2 * buckets)
+    chunked = in_chunks(rows, "id", chunks)
     counted = rows.where("learned").select("text").mapInArrow(_short_strings, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count"))
     table = counted.orderBy("gram").toArrow()
     short = table["gram"].to_numpy().astype(np.uint64), table["count"].to_numpy().astype(np.int64)
 
-    def distinct(table: pa.Table):
+    def texts_of(table: pa.Table):
         found, texts = ordered_rows(table, "id", "text")
         learned = pc.struct_field(found, "learned").to_numpy(zero_copy_only=False).astype(bool)
         texts = [normal_text(text) for text in texts]
         return found, texts, learned
 
     def unique(values: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        keys = np.unique(values)
+        keys = distinct(values)
         own, times = np.unique(values[learned], return_counts=True)
         counts = np.zeros(len(keys), np.uint32)
         counts[np.searchsorted(keys, own)] = times
         return keys, counts
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
-        _, texts, learned = distinct(table)
+        _, texts, learned = texts_of(table)
         words = Words.of(texts)
         keys, counts = unique(words.hashes, np.repeat(learned, words.lengths))
         grams, gram_counts = unique(byte_strings(texts, ORDER), np.repeat(learned, [len(x) for x in texts]))
@@ -200,7 +199,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
         return pa.table(out, schema=_ASK_ARROW)
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        found, texts, learned = distinct(table)
+        found, texts, learned = texts_of(table)
         answers = answers.sort_by("bucket")
         if not len(texts):
             one = pa.array([None], pa.int64())
@@ -209,9 +208,10 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
         known = np.concatenate([np.frombuffer(x, np.uint32) for x in answers["word_counts"].to_pylist()])
         known = known[np.unique(words.hashes, return_inverse=True)[1]].astype(np.int64)
         logs = np.concatenate([np.frombuffer(x, np.int16) for x in answers["gram_logs"].to_pylist()])
-        grams, place = np.unique(byte_strings(texts, ORDER), return_inverse=True)
+        encoded = pa.array(byte_strings(texts, ORDER)).dictionary_encode()
+        grams, place = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
         by_gram = np.empty(len(grams), np.int16)
-        by_gram[np.argsort(_home(grams, buckets), kind="stable")] = logs
+        by_gram[np.lexsort((grams, _home(grams, buckets)))] = logs
         sizes = np.array([len(x) for x in texts])
         doc = np.repeat(np.arange(len(texts)), words.lengths)
         values = {

@@ -2,16 +2,16 @@
 
 A corpus holds far more words than rows, so operators that compare word
 sequences do not send one row per word through a shuffle. Documents are spread
-over as many chunks as the session has shuffle partitions, by a hash of their
-id. A task hashes the words
+over chunks by a hash of their id. A task hashes the words
 of one chunk with numpy, keeps each hash once, and sends every bucket of the
 hash space one row with the chunk's hashes as packed bytes. The bucket compares
 what all chunks sent and answers each of them with another packed row, which
 is cogrouped with the chunk's documents. Several passes over the documents
 in one plan read the same exchange, so texts are shuffled once.
 
-There is a row for each chunk and bucket, as a shuffle has a block for each pair
-of tasks; the hashes inside are what grows with the data.
+Chunks and buckets have a fixed size in bytes of text, so a Python worker needs
+the same memory for any corpus and any number of shuffle partitions. A chunk
+sends a bucket at most one row, and none without a hash for it.
 
 A hash that a third of all documents contain costs its bucket one entry per
 chunk, however many documents of the chunk hold it.
@@ -31,12 +31,25 @@ from xxhash import xxh3_64_intdigest
 
 from salesmart.llm.workers import send_package
 
+#: Text that one chunk holds on average, and text whose hashes one bucket gets.
+CHUNK_BYTES = 5_000_000
+BUCKET_BYTES = 16_000_000
+
 REPEATED_SCHEMA = "chunk long, positions binary"
 
 
-def partitions_of(df: DataFrame) -> int:
-    """Shuffle partitions of the session: the setting that is sized to the data."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def sizes_of(df: DataFrame, text_col: str) -> tuple[int, int]:
+    """How many chunks and buckets the texts of ``df`` fill."""
+    total = df.agg(F.sum(F.octet_length(F.col(f"`{text_col}`").cast("string")))).first()[0] or 0
+    return -(-total // CHUNK_BYTES) or 1, -(-total // BUCKET_BYTES) or 1
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in ascending order; sorting beats the hash table of ``np.unique`` on long arrays."""
+    values = np.sort(values)
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    return values[new]
 
 
 def in_chunks(df: DataFrame, id_col: str, chunks: int) -> DataFrame:

@@ -28,7 +28,7 @@ from salesmart.llm.chunks import (
     in_chunks,
     marked,
     ordered_rows,
-    partitions_of,
+    sizes_of,
     repeated_positions,
     row_type,
     window_hashes,
@@ -59,10 +59,10 @@ def remove_repeated_passages(
     if window <= PERIOD:
         raise ValueError(f"window must be longer than {PERIOD} words")
     anchor = window - PERIOD + 1
-    buckets = partitions_of(docs)
+    chunks, buckets = sizes_of(docs, text_col)
     docs = docs.drop("n_words", "n_removed")
     names = docs.columns
-    chunked = in_chunks(docs, id_col, buckets)
+    chunked = in_chunks(docs, id_col, chunks)
 
     def anchors(key: tuple, table: pa.Table) -> pa.Table:
         words = Words.of(ordered_rows(table, id_col, text_col)[1])

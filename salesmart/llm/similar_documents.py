@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.chunks import Words, buckets_of, in_chunks, ordered_rows, partitions_of, window_hashes
+from salesmart.llm.chunks import Words, buckets_of, in_chunks, ordered_rows, sizes_of, window_hashes
 from salesmart.operators.components import components_of_links
 from salesmart.session import materialize, remove_created
 
@@ -218,8 +218,8 @@ def group_similar_documents(
     nothing. Rows that repeat an id count as one document with the links of
     all of them; a row without an id links with nothing and has no component.
     """
-    buckets = partitions_of(docs)
-    chunked = in_chunks(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")), "id", buckets)
+    chunks, buckets = sizes_of(docs, text_col)
+    chunked = in_chunks(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")), "id", chunks)
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
         _, found = shingle_sets(ordered_rows(table, "id", "text")[1], shingle)
