@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.byte_model import score_texts
+from salesmart.llm.byte_pairs import encode_by_ranks
 from salesmart.llm.encoding import encode_texts
 from salesmart.llm.histogram_shards import shard_by_bytes
 from salesmart.llm.quality import fit_quality, score_quality
@@ -15,6 +16,7 @@ from salesmart.llm.repeated_passages import remove_repeated_passages
 from salesmart.llm.similar_documents import group_similar_documents
 from salesmart.llm.similar_vectors import group_similar_vectors
 from salesmart.llm.source_mix import mix_sources
+from salesmart.llm.token_alignment import align_texts, count_links, rate_links
 from salesmart.llm.token_shards import read_token_shards, write_token_shards
 from salesmart.llm.top_inner_products import top_inner_products
 from salesmart.session import materialize, scratch_dir
@@ -50,6 +52,26 @@ def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def byte_pair_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of the byte-level BPE ids of every document and of the bytes they decode to."""
+    found = encode_by_ranks(_documents(spark, data_dir).select("doc_id", "text"), _tokenizer("byte_bpe_50k.tiktoken"))
+    return found.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the ids of two tokenizers correspond in every document, rated by how often they do in all of them."""
+    files = _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model")
+    aligned = align_texts(_documents(spark, data_dir).select("doc_id", "text"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    aligned = materialize(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "same", "first", "second"))
+    rated = rate_links(aligned, count_links(aligned, *files))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of near copies of every document."""
     return group_similar_documents(_documents(spark, data_dir))
