@@ -16,6 +16,7 @@ from salesmart.llm.repeated_passages import remove_repeated_passages
 from salesmart.llm.similar_documents import group_similar_documents
 from salesmart.llm.similar_vectors import group_similar_vectors
 from salesmart.llm.source_mix import mix_sources
+from salesmart.llm.spelling_variants import count_words, word_forms
 from salesmart.llm.token_alignment import align_texts, count_links, rate_links
 from salesmart.llm.token_shards import read_token_shards, write_token_shards
 from salesmart.llm.top_inner_products import top_inner_products
@@ -72,6 +73,11 @@ def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of all documents with their near words, and the frequent form that each is probably a variant of."""
+    return word_forms(count_words(_documents(spark, data_dir)))
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of near copies of every document."""
     return group_similar_documents(_documents(spark, data_dir))
