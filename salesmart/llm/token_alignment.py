@@ -5,6 +5,9 @@ end at the same byte, the text is cut into groups, and the two tokens that end
 there are linked. How often an id pair is linked in the whole corpus tells how
 well the ids correspond.
 
+No token reaches from one word into the next, so each distinct word is encoded
+and aligned once per worker, and a text's groups are those of its words in a row.
+
 Most groups are one token of each side with the very same bytes. A table made
 from the two vocabularies says which id that is on the other side, so these
 groups are counted in one vector by first id. Only the links of the other groups
@@ -20,6 +23,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +31,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmart.llm.pieces import sentence_pieces
-from salesmart.llm.word_table import WordIds
+from salesmart.llm.word_table import WordTable
 from salesmart.llm.workers import send_package
 
 ROWS = 500
+#: New words after which a worker forgets the alignment of those it has not met for long.
+MOST_WORDS = 250_000
 _LINKS = [T.StructField(name, T.ArrayType(T.IntegerType())) for name in ("same", "first", "second")]
 _COUNTS = [T.StructField(name, T.LongType()) for name in ("n_a", "n_b", "n_groups")]
 
@@ -48,15 +53,17 @@ class Aligner:
 
     def __init__(self, byte_file: str, piece_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        import sentencepiece
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(byte_file)
         tokenizer.encode_special_tokens = True
-        self.encode_first = WordIds(
-            lambda words: [np.array(found.ids, np.int32).tobytes() for found in tokenizer.encode_batch(words, add_special_tokens=False)]
-        )
-        self.encode_second = sentence_pieces(piece_file).encode
-        printed, model = _printed_bytes(), sentence_pieces(piece_file).model
+        model = sentencepiece.SentencePieceProcessor(model_file=piece_file)
+        if any(re.search("[^▁]▁|\n", model.id_to_piece(i)) for i in range(model.get_piece_size())):
+            raise ValueError(f"{piece_file} has pieces that cross the start of a word")
+        self._tokenizer, self._model = tokenizer, model
+        self.words = WordTable(self._align, MOST_WORDS).words
+        printed = _printed_bytes()
         with open(byte_file, encoding="utf-8") as file:
             vocabulary = json.load(file)["model"]["vocab"]
         self.first = [b""] * tokenizer.get_vocab_size()
@@ -76,23 +83,40 @@ class Aligner:
         self.digits = np.frombuffer(b"".join(b"%-8d" % i for i in range(max(map(len, self.lengths)))), np.uint8).reshape(-1, 8)
         self.widths = np.count_nonzero(self.digits != ord(" "), axis=1)
 
-    def tokens(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """Ids of both sides; none where a text is empty or a side's bytes are not those of a space and the text."""
-        none = np.empty(0, np.int32)
-        first, second = [], []
-        for text, packed in zip(texts, self.encode_first([" " + text for text in texts]), strict=True):
-            a, b = np.frombuffer(packed, np.int32), none
-            if text:
-                b = np.frombuffer(self.encode_second(text)[0], np.int32)[:-1]
-                whole = b" " + text.encode()
-                if any(b"".join(map(side.__getitem__, ids.tolist())) != whole for side, ids in ((self.first, a), (self.second, b))):
-                    b = none
-            first.append(a if len(b) else none)
-            second.append(b)
-        return first, second
+    def _align(self, words: list[str]) -> list[tuple[bytes, bytes] | None]:
+        """Of each word its groups as text, and a packed row (first id, second id, ids in the group on both sides) for each link.
+
+        None for a word that one side does not give back byte by byte.
+        """
+        if not words:
+            return []
+        # The second model adds a space before every text; behind a line feed, which no piece contains, words are as inside a text.
+        sides = (
+            [found.ids for found in self._tokenizer.encode_batch(words, add_special_tokens=False)],
+            [ids[2:] for ids in self._model.encode(["\n" + word for word in words], num_threads=1)],
+        )
+        whole = [
+            all(b"".join(map(tokens.__getitem__, ids)) == word.encode() for tokens, ids in ((self.first, a), (self.second, b)))
+            for word, a, b in zip(words, *sides, strict=True)
+        ]
+        sides = [[ids if right else [] for ids, right in zip(side, whole, strict=True)] for side in sides]
+        sizes = np.array([len(x) for x in sides[0]], np.int64)
+        ids = tuple(np.array(list(chain.from_iterable(side)), np.int32) for side in sides)
+        # Both sides cover the same bytes of each word, so ends can be compared across all words.
+        ends = [np.cumsum(self.lengths[side][ids[side]]) for side in (0, 1)]
+        last = tuple(np.isin(ends[side], ends[1 - side], assume_unique=True) for side in (0, 1))
+        at = [np.flatnonzero(x) for x in last]
+        links = np.stack([ids[0][at[0]], ids[1][at[1]], *(np.diff(x, prepend=-1) for x in at)], axis=1).astype(np.int32)
+        text, places = self.groups_text(ids, last)
+        groups = np.bincount(np.repeat(np.arange(len(words)), sizes)[at[0]], minlength=len(words))
+        until = np.concatenate([[0], np.cumsum(groups)])
+        packed, width = links.tobytes(), 4 * links.shape[1]
+        written = np.concatenate([[0], places])[until].tolist()
+        until = (until * width).tolist()
+        return [(text[written[i] : written[i + 1]], packed[until[i] : until[i + 1]]) if right else None for i, right in enumerate(whole)]
 
     def groups_text(self, ids: tuple[np.ndarray, np.ndarray], last: tuple[np.ndarray, np.ndarray]) -> tuple[bytes, np.ndarray]:
-        """All groups as ``a1,a2|b1;a3|b2``, and how many characters go up to the end of each."""
+        """All groups as ``a1,a2|b1;a3|b2``, and how many characters go up to the end of each, its sign included."""
         place = []
         for side in (0, 1):
             # Tokens of the other side that stand before this one: those of the groups before, and for the second side of its own.
@@ -148,23 +172,19 @@ def align_texts(docs: DataFrame, byte_file: str, piece_file: str, text_col: str
             for start in range(0, len(whole), ROWS):
                 batch = whole.slice(start, ROWS)
                 n = len(batch)
-                sides = model.tokens([text or "" for text in batch.column("text").to_pylist()])
-                sizes = [np.array([len(x) for x in side], np.int64) for side in sides]
-                ids = tuple(np.concatenate(side) for side in sides)
-                # Both sides cover the same bytes of each text, so ends can be compared across the whole batch.
-                ends = [np.cumsum(model.lengths[side][ids[side]]) for side in (0, 1)]
-                last = tuple(np.isin(ends[side], ends[1 - side], assume_unique=True, kind="table") for side in (0, 1))
-                at = [np.flatnonzero(x) for x in last]
-                owner = np.repeat(np.arange(n), sizes[0])[at[0]]
-                a, b = (ids[side][at[side]] for side in (0, 1))
-                alone = (np.diff(at[0], prepend=-1) == 1) & (np.diff(at[1], prepend=-1) == 1) & (model.same[a] == b)
-                text, places = model.groups_text(ids, last)
-                groups = np.bincount(owner, minlength=n)
-                until = np.concatenate([[0], places])[np.concatenate([[0], np.cumsum(groups)])].tolist()
+                texts = [text or "" for text in batch.column("text").to_pylist()]
+                found = [words if text and None not in words else [] for text, words in zip(texts, model.words([" " + text for text in texts]), strict=True)]
+                packed = [b"".join([links for _, links in words]) for words in found]
+                links = np.frombuffer(b"".join(packed), np.int32).reshape(-1, 4)
+                groups = np.array([len(x) // 16 for x in packed], np.int64)
+                owner = np.repeat(np.arange(n), groups)
+                alone = model.same[links[:, 0]] == links[:, 1]
                 yield pa.RecordBatch.from_pydict({
-                    "row": batch.column("row"), "n_a": sizes[0], "n_b": sizes[1], "n_groups": groups.astype(np.int64),
-                    "groups": pa.array([text[i : max(i, j - 1)].decode() for i, j in zip(until[:-1], until[1:], strict=True)], pa.string()),
-                    "same": _lists(a[alone], owner[alone], n), "first": _lists(a[~alone], owner[~alone], n), "second": _lists(b[~alone], owner[~alone], n),
+                    "row": batch.column("row"), "n_a": np.bincount(owner, links[:, 2], n).astype(np.int64),
+                    "n_b": np.bincount(owner, links[:, 3], n).astype(np.int64), "n_groups": groups,
+                    "groups": pa.array([b"".join([text for text, _ in words])[:-1].decode() for words in found], pa.string()),
+                    "same": _lists(links[alone, 0], owner[alone], n),
+                    "first": _lists(links[~alone, 0], owner[~alone], n), "second": _lists(links[~alone, 1], owner[~alone], n),
                 })
 
     return rows.mapInArrow(align, T.StructType([rows.schema["row"], *added])).select(*[F.col(f"row.`{c}`") for c in others], *names)
