@@ -10,6 +10,8 @@ checkpoint folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -471,3 +473,65 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     from salesmart.plans import analytics as A
 
     return A.customer_cohort_retention(store_tables(spark, data_dir))
+
+
+def match_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored names that customers new in the exports probably misspell."""
+    from salesmart.plans.name_matching import match_new_customers as match
+
+    return match(read_wide_orders(spark, data_dir), store_tables(spark, data_dir))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten new products for every customer, learned from the orders before July 2024."""
+    from salesmart.plans.recommendations import product_recommendations as recommend
+
+    return recommend(store_tables(spark, data_dir).order_detail, dt.date(2024, 7, 1))
+
+
+def preview_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What replacing the store by a full reload of the exports would change in each table."""
+    from salesmart.plans.reload_preview import preview_reload as preview
+
+    root = scratch_dir(spark, "preview")
+    N.normalize_exports(spark, export_lines(spark, data_dir), f"{root}/rebuilt", keep_rejects=True)
+    return preview(spark, store_tables(spark, data_dir), S.load_store(spark, f"{root}/rebuilt"), f"{root}/changes")
+
+
+def product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans.patterns import product_sets as sets
+
+    return sets(store_tables(spark, data_dir).order_detail)
+
+
+def category_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans.patterns import category_paths as paths
+
+    return paths(store_tables(spark, data_dir))
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans.sales_cube import sales_cube as cube
+
+    return cube(store_tables(spark, data_dir))
+
+
+def distinct_customers_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct customers of any span of months, from monthly sketches written first."""
+    from salesmart.plans import sales_cube as C
+
+    folder = scratch_dir(spark, "month-sketches")
+    C.write_month_sketches(spark, store_tables(spark, data_dir).order_detail, folder)
+    return C.distinct_customers_by_period(C.month_sketches(spark, folder))
+
+
+def sales_trend_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans.trend_breaks import sales_trend_breaks as breaks
+
+    return breaks(store_tables(spark, data_dir))
+
+
+def stream_silent_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.streaming.silent_customers import silent_customers_stream
+
+    return silent_customers_stream(spark, _stream_source(data_dir), scratch_dir(spark, "stream-silent"))
