@@ -89,7 +89,8 @@ def draw_slots(targets: DataFrame, shards: int, seed: int) -> DataFrame:
         .where("slots > 0")
     )
     segments = quotas.withColumn("low", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1, F.lit(_SEGMENT).cast("long"))))
-    spread = segments.repartition("source", "low")
+    # These few rows expand to all slots, so adaptive execution must not put them together: their number of partitions is given.
+    spread = segments.repartition(int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source", "low")
     number = F.explode(F.sequence("low", F.least(F.col("low") + _SEGMENT, "slots") - 1)).alias("number")
     slots = spread.select("source", "blocks", "before", "all", number)
     turn = F.floor(F.col("number") / F.col("blocks"))
@@ -135,7 +136,8 @@ def mix_sources(
     end = F.col("start") + F.col("size")
     blocks = F.sequence(F.floor(F.col("start") / BLOCK), F.floor((end - 1) / BLOCK))
     cut = _spans(sized.where("size > 0")).withColumn("block", F.explode(blocks)).alias("d")
-    joined = cut.join(uses.alias("u"), F.col("d.source").eqNullSafe(F.col("u.source")) & (F.col("d.block") == F.col("u.block")), "left")
+    # Both sides grow with the corpus, so neither is broadcast, however well it packs.
+    joined = cut.join(uses.alias("u").hint("merge"), F.col("d.source").eqNullSafe(F.col("u.source")) & (F.col("d.block") == F.col("u.block")), "left")
     first = F.greatest(F.col("start"), F.col("d.block") * BLOCK)
     words = F.least(end, (F.col("d.block") + 1) * BLOCK) - first
     # Columns of their own, so that a caller who only counts words does not gather the slots.
@@ -159,11 +161,11 @@ def mixed_documents(
 
     Rows have the columns of ``docs``, with the stretch as text in its layout,
     and ``shard``, ``place`` (number of the slot in the whole mix; those of a
-    shard are consecutive), ``at`` (words before the stretch in its slot) and
-    ``ends`` (whether the document ends with it). Ordered by place and at, they
+    shard are consecutive), ``at`` (words before the stretch in its slot),
+    ``starts`` and ``ends`` (whether the document starts or ends with it). Ordered by place and at, they
     are the mix, shard after shard. Input columns of these names are replaced.
     """
-    docs = docs.drop("shard", "place", "at", "ends")
+    docs = docs.drop("shard", "place", "at", "starts", "ends")
     others = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
     key = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])
     keyed = docs.select(F.struct(F.lit(0).alias("_"), *others).alias("row"), key.alias("key"), F.col(text_col).alias("text"), F.col(source_col).alias("source"))
@@ -176,7 +178,7 @@ def mixed_documents(
             cut = F.array_join(F.slice(words, piece["first"].cast("int"), piece["words"].cast("int")), "")
             text = F.when(piece["first"] > 1, F.regexp_replace(cut, "^ ", "")).otherwise(cut)
             ends = piece["first"] + piece["words"] > F.col("size")
-            return F.transform(piece["slots"], lambda slot: F.struct(slot["shard"].alias("shard"), slot["place"].alias("place"), piece["at"].alias("at"), ends.alias("ends"), text.alias("text")))
+            return F.transform(piece["slots"], lambda slot: F.struct(slot["shard"].alias("shard"), slot["place"].alias("place"), piece["at"].alias("at"), (piece["first"] == 1).alias("starts"), ends.alias("ends"), text.alias("text")))
 
         return F.flatten(F.transform("pieces", in_slots))
 
@@ -184,4 +186,4 @@ def mixed_documents(
     words = F.array(F.regexp_extract_all("text", F.lit(_LAID_OUT), F.lit(0)))
     found = used.select("row", F.explode(F.flatten(F.transform(words, stretches))).alias("stretch"))
     columns = [F.col("stretch.text" if c == text_col else f"row.`{c}`").alias(c) for c in docs.columns]
-    return found.select(*columns, "stretch.shard", "stretch.place", "stretch.at", "stretch.ends")
+    return found.select(*columns, "stretch.shard", "stretch.place", "stretch.at", "stretch.starts", "stretch.ends")
