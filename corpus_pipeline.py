@@ -70,10 +70,18 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every stretch of the mix, with an end id where its document ends."""
+    """Token ids of every stretch of the mix, with an end id where its document ends.
+
+    The ids of a document's stretches are together those of the document. The
+    model adds a space before every text, which is the one that a stretch was cut
+    at. A stretch that goes on with other white space gets a line feed in
+    front, and what the model makes of the two is cut off again. Null and empty texts have no stretches.
+    """
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    ids = F.when(F.col("ends"), F.col("ids")).otherwise(F.slice("ids", F.lit(1), F.size("ids") - 1))
-    return encode_texts(docs, model_file).withColumn("ids", ids).withColumn("n_tokens", F.size("ids").cast("long")).drop("decoded")
+    goes_on = ~F.col("starts") & F.col("text").rlike("^[\\t-\\r]")
+    docs = docs.withColumn("skipped", F.when(goes_on, 2).otherwise(0)).withColumn("text", F.when(goes_on, F.concat(F.lit("\n"), "text")).otherwise(F.col("text")))
+    ids = F.slice("ids", F.col("skipped") + 1, F.size("ids") - F.col("skipped") - F.when(F.col("ends"), 0).otherwise(1))
+    return encode_texts(docs, model_file).withColumn("ids", ids).withColumn("n_tokens", F.size("ids").cast("long")).drop("decoded", "skipped")
 
 
 STAGES = [
