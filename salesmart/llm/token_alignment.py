@@ -36,7 +36,7 @@ from salesmart.llm.workers import send_package
 
 ROWS = 500
 #: New words after which a worker forgets the alignment of those it has not met for long.
-MOST_WORDS = 250_000
+MOST_WORDS = 80_000
 _LINKS = [T.StructField(name, T.ArrayType(T.IntegerType())) for name in ("same", "first", "second")]
 _COUNTS = [T.StructField(name, T.LongType()) for name in ("n_a", "n_b", "n_groups")]
 
