@@ -34,6 +34,8 @@ from salesmart.session import materialize, remove_created
 ORDER = 6
 #: What is taken from counts of one, two, and three or more, and given to shorter contexts.
 DISCOUNTS = np.array([0.7, 1.1, 1.5])
+#: Text of a chunk: the more, the more byte strings recur in it and are sent once.
+CHUNK_BYTES = 5_000_000
 #: Log probabilities travel as whole multiples of 1 / UNIT.
 UNIT = 2048
 _ASK = "chunk long, bucket long, words binary, word_counts binary, grams binary, gram_counts binary"
@@ -161,7 +163,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     its tokens by smoothed frequency alone. Null texts count as empty. Without
     anything to learn from, all bytes are equally likely.
     """
-    chunks, buckets = sizes_of(docs, text_col)
+    chunks, buckets = sizes_of(docs, text_col, CHUNK_BYTES)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.coalesce(learn, F.lit(False)).alias("learned"))
     chunked = in_chunks(rows, "id", chunks)
     counted = rows.where("learned").select("text").mapInArrow(_short_strings, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count"))

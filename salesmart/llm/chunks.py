@@ -32,16 +32,16 @@ from xxhash import xxh3_64_intdigest
 from salesmart.llm.workers import send_package
 
 #: Text that one chunk holds on average, and text whose hashes one bucket gets.
-CHUNK_BYTES = 5_000_000
-BUCKET_BYTES = 16_000_000
+CHUNK_BYTES = 2_000_000
+BUCKET_BYTES = 8_000_000
 
 REPEATED_SCHEMA = "chunk long, positions binary"
 
 
-def sizes_of(df: DataFrame, text_col: str) -> tuple[int, int]:
+def sizes_of(df: DataFrame, text_col: str, chunk_bytes: int | None = None) -> tuple[int, int]:
     """How many chunks and buckets the texts of ``df`` fill."""
     total = df.agg(F.sum(F.octet_length(F.col(f"`{text_col}`").cast("string")))).first()[0] or 0
-    return -(-total // CHUNK_BYTES) or 1, -(-total // BUCKET_BYTES) or 1
+    return -(-total // (chunk_bytes or CHUNK_BYTES)) or 1, -(-total // BUCKET_BYTES) or 1
 
 
 def distinct(values: np.ndarray) -> np.ndarray:

@@ -3,8 +3,8 @@
 Neither tokenizer here joins characters across the start of a word, so a
 text's ids are those of its words in a row. Each distinct word is encoded once
 by the tokenizer's own library and looked up afterwards, which is many times
-faster than encoding texts. A worker keeps its table between tasks and starts
-a new one when it has grown to a fixed size. Texts with unusual runs of white
+faster than encoding texts. A worker keeps its table between tasks; when it has
+grown to a fixed size, words that do not come up again are forgotten. Texts with unusual runs of white
 space, where words do depend on each other, take a slower exact way.
 
 A text is cut at spaces and before line feeds. A word that begins with a line
@@ -22,8 +22,8 @@ from functools import lru_cache
 import numpy as np
 import regex
 
-#: Distinct words that a worker remembers before it starts afresh.
-TABLE_WORDS = 600_000
+#: New words after which a worker forgets those it has not met since as many before.
+TABLE_WORDS = 150_000
 
 
 class WordTable(dict):
@@ -31,11 +31,12 @@ class WordTable(dict):
 
     def __init__(self, encode):
         super().__init__()
-        self._encode = encode
+        self._encode, self._older = encode, {}
 
     def __missing__(self, word: str):
-        found = self._encode(word)
+        found = self._older[word] if word in self._older else self._encode(word)
         if len(self) >= TABLE_WORDS:
+            self._older = dict(self)
             self.clear()
         self[word] = found
         return found

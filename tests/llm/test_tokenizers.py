@@ -110,3 +110,12 @@ def test_alignment_matches_a_walk_through_both_token_lists(docs, texts):
 def test_alignment_of_no_rows(docs):
     aligned = align_texts(docs.limit(0), BYTES, PIECES)
     assert rate_links(aligned, count_links(aligned, BYTES, PIECES)).count() == 0
+
+
+def test_words_are_the_same_after_the_table_was_full(monkeypatch):
+    from salesmart.llm import pieces
+
+    monkeypatch.setattr(pieces, "TABLE_WORDS", 3)
+    table = pieces.WordTable(lambda word: None if word == "d" else word * 2)
+    words = "abcdabecdfabcdgha"
+    assert [table[word] for word in words] == [None if word == "d" else word * 2 for word in words]
