@@ -16,8 +16,8 @@ from salesmart.sources.store import read_table, write_store
 REGION_YEAR_SQL = """
 SELECT r.Region,
        CAST(year(o.OrderDate) AS BIGINT) AS Year,
-       CAST(round(sum(CAST(p.ProductUnitPrice AS DECIMAL(18,4))
-                      * CAST(o.QuantityOrdered AS DECIMAL(18,0))), 2) AS DOUBLE) AS Total
+       CAST(round(sum(CAST(p.ProductUnitPrice AS DECIMAL(38,4))
+                      * CAST(o.QuantityOrdered AS DECIMAL(19,0))), 2) AS DOUBLE) AS Total
 FROM order_detail o
 JOIN dim_product p ON p.ProductID = o.ProductID
 JOIN dim_customer c ON c.CustomerID = o.CustomerID

@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesmart.functions.money import QUANTITY_DECIMAL
 from salesmart.functions.parsing import parse_order_date, parse_price, parse_quantity
 from salesmart.functions.text import first_name, last_name, line_name_key, name_tokens, store_name_key
 from salesmart.operators.unnest import unnest_parallel_lists
@@ -364,7 +365,7 @@ def region_totals_stream(spark: SparkSession, source: str, state_dir: str, **opt
             state["by_customer"].join(prices, "ProductName")
             .join(_customer_regions(state["people"]), "_key")
             .groupBy("Region")
-            .agg(F.sum(F.col("Price") * F.col("Quantity").cast("decimal(18,0)")).alias("_amount"))
+            .agg(F.sum(F.col("Price") * F.col("Quantity").cast(QUANTITY_DECIMAL)).alias("_amount"))
         )
         return amounts.select("Region", F.round("_amount", 2).cast("double").alias("Total"))
 
