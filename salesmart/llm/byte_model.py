@@ -35,7 +35,7 @@ ORDER = 6
 #: What is taken from counts of one, two, and three or more, and given to shorter contexts.
 DISCOUNTS = np.array([0.7, 1.1, 1.5])
 #: Text of a chunk: the more, the more byte strings recur in it and are sent once.
-CHUNK_BYTES = 5_000_000
+CHUNK_BYTES = 8_000_000
 #: Log probabilities travel as whole multiples of 1 / UNIT.
 UNIT = 2048
 _ASK = "chunk long, bucket long, words binary, word_counts binary, grams binary, gram_counts binary"
