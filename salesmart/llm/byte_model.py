@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.chunks import Words, buckets_of, distinct, in_chunks, ordered_rows, sizes_of
-from salesmart.session import materialize, remove_created
+from salesmart.session import materialize
 
 #: Bytes of the longest context.
 ORDER = 6
@@ -224,10 +224,9 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
         return pa.table(values)
 
     _score_names = [x.split()[0] for x in _SCORES.split(", ")]
-    created: list[str] = []
     by_chunk = chunked.groupBy("chunk")
     answers = by_chunk.applyInArrow(ask, _ASK).groupBy("bucket").applyInArrow(_answer(short), _ANSWER)
-    scored = materialize(by_chunk.cogroup(answers.groupBy("chunk")).applyInArrow(score, _SCORES), created)
+    scored = materialize(by_chunk.cogroup(answers.groupBy("chunk")).applyInArrow(score, _SCORES))
     ends, tokens, types = scored.agg(
         F.count_if("learned"), F.coalesce(F.sum(F.when(F.col("learned"), F.col("n_tokens"))), F.lit(0)), F.coalesce(F.sum("types"), F.lit(0))
     ).first()
