@@ -498,6 +498,23 @@ def preview_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview(spark, store_tables(spark, data_dir), S.load_store(spark, f"{root}/rebuilt"), f"{root}/changes")
 
 
+def erase_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copies of the exports, export files and store without one customer; rows erased and kept."""
+    from salesmart.plans.erasure import erase_customer as erase
+
+    store = store_tables(spark, data_dir)
+    files = spark.read.parquet(f"{data_dir.rstrip('/')}/export_files.parquet")
+    return erase(export_lines(spark, data_dir), files, store.customer, store.order_detail,
+                 STATEMENT_CUSTOMER, scratch_dir(spark, "erased"))
+
+
+def repair_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of the store without dangling references and with one row per customer name; what changed."""
+    from salesmart.plans.repair import repair_store as repair
+
+    return repair(spark, store_tables(spark, data_dir), scratch_dir(spark, "repaired"))
+
+
 def product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     from salesmart.plans.patterns import product_sets as sets
 
