@@ -36,6 +36,8 @@ ORDER = 6
 DISCOUNTS = np.array([0.7, 1.1, 1.5])
 #: Text of a chunk: the more, the more byte strings recur in it and are sent once.
 CHUNK_BYTES = 8_000_000
+#: Text whose byte strings are in memory at once; a string takes eight times its byte of text.
+SLICE_BYTES = 1_000_000
 #: Log probabilities travel as whole multiples of 1 / UNIT.
 UNIT = 2048
 _ASK = "chunk long, bucket long, words binary, word_counts binary, grams binary, gram_counts binary"
@@ -63,6 +65,22 @@ def byte_strings(texts: list[bytes], order: int) -> np.ndarray:
     return packed[real]
 
 
+def _slices(texts: list[bytes]) -> Iterator[slice]:
+    """Runs of texts that hold about ``SLICE_BYTES`` together."""
+    start = size = 0
+    for i, text in enumerate(texts):
+        size += len(text)
+        if size >= SLICE_BYTES or i == len(texts) - 1:
+            yield slice(start, i + 1)
+            start, size = i + 1, 0
+
+
+def _distinct_strings(texts: list[bytes]) -> np.ndarray:
+    """The different byte strings of all texts in ascending order."""
+    parts = [distinct(byte_strings(texts[part], ORDER)) for part in _slices(texts)]
+    return distinct(np.concatenate(parts)) if parts else np.empty(0, np.uint64)
+
+
 def _columns(keys: np.ndarray) -> bytes:
     """Sorted keys byte column by byte column, which compresses well."""
     return np.ascontiguousarray(keys.view(np.uint8).reshape(-1, 8).T).tobytes()
@@ -176,18 +194,19 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
         texts = [normal_text(text) for text in texts]
         return found, texts, learned
 
-    def unique(values: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        keys = distinct(values)
-        own, times = np.unique(values[learned], return_counts=True)
-        counts = np.zeros(len(keys), np.uint32)
-        counts[np.searchsorted(keys, own)] = times
-        return keys, counts
+    def add_counts(counts: np.ndarray, keys: np.ndarray, values: np.ndarray) -> None:
+        own, times = np.unique(values, return_counts=True)
+        counts[np.searchsorted(keys, own)] += times.astype(np.uint32)
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
         _, texts, learned = texts_of(table)
         words = Words.of(texts)
-        keys, counts = unique(words.hashes, np.repeat(learned, words.lengths))
-        grams, gram_counts = unique(byte_strings(texts, ORDER), np.repeat(learned, [len(x) for x in texts]))
+        keys, grams = distinct(words.hashes), _distinct_strings(texts)
+        counts, gram_counts = np.zeros(len(keys), np.uint32), np.zeros(len(grams), np.uint32)
+        add_counts(counts, keys, words.hashes[np.repeat(learned, words.lengths)])
+        to_learn = [text for text, own in zip(texts, learned, strict=True) if own]
+        for part in _slices(to_learn):
+            add_counts(gram_counts, grams, byte_strings(to_learn[part], ORDER))
         home = _home(grams, buckets)
         order = np.argsort(home, kind="stable")
         grams, gram_counts = grams[order], gram_counts[order]
@@ -210,16 +229,20 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
         known = np.concatenate([np.frombuffer(x, np.uint32) for x in answers["word_counts"].to_pylist()])
         known = known[np.unique(words.hashes, return_inverse=True)[1]].astype(np.int64)
         logs = np.concatenate([np.frombuffer(x, np.int16) for x in answers["gram_logs"].to_pylist()])
-        encoded = pa.array(byte_strings(texts, ORDER)).dictionary_encode()
-        grams, place = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+        grams = _distinct_strings(texts)
         by_gram = np.empty(len(grams), np.int16)
-        by_gram[np.lexsort((grams, _home(grams, buckets)))] = logs
-        sizes = np.array([len(x) for x in texts])
+        by_gram[np.argsort(_home(grams, buckets), kind="stable")] = logs
+        sums = []
+        for part in _slices(texts):
+            sizes = np.array([len(x) for x in texts[part]])
+            encoded = pa.array(byte_strings(texts[part], ORDER)).dictionary_encode()
+            by_place = by_gram[np.searchsorted(grams, encoded.dictionary.to_numpy())]
+            sums.append(np.add.reduceat(by_place[encoded.indices.to_numpy()], np.cumsum(sizes) - sizes, dtype=np.int64))
         doc = np.repeat(np.arange(len(texts)), words.lengths)
         values = {
             "id": pc.struct_field(found, "id"), "n_tokens": words.lengths + 1, "n_known": np.bincount(doc, known > 0, len(texts)).astype(np.int64),
             "learned": learned, "base": np.bincount(doc, np.log10(known + 0.5), len(texts)),
-            "score": np.add.reduceat(by_gram[place].astype(np.int64), np.cumsum(sizes) - sizes) / UNIT, "types": np.zeros(len(texts), np.int64),
+            "score": np.concatenate(sums) / UNIT, "types": np.zeros(len(texts), np.int64),
         }
         return pa.table(values)
 
