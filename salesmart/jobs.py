@@ -447,9 +447,7 @@ def merge_export_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the export lines into a copy of the store; row counts of the updated tables."""
     from salesmart.plans.merge import merge_export_batch as merge
 
-    root = scratch_dir(spark, "merge")
-    return merge(spark, store_tables(spark, data_dir), export_lines(spark, data_dir),
-                 f"{root}/store", f"{root}/merged_lines.parquet")
+    return merge(spark, data_dir, export_lines(spark, data_dir), scratch_dir(spark, "merge"))
 
 
 # ------------------------------------------------------------- further jobs

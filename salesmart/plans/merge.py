@@ -4,7 +4,8 @@ Existing rows keep their IDs (orphans included); each natural key not yet in
 the store gets one new row with an ID above the table's current maximum,
 numbered in natural-key order. Names then resolve to the highest ID of the
 name, new rows included. Every accepted order line becomes a new order_detail
-row. A ledger of merged (SourceFile, LineNo) keys makes a rerun add nothing.
+row. A ledger of merged (SourceFile, LineNo) keys makes a rerun add nothing; it
+is part of the store's version, so tables and ledger become valid in one step.
 The new lines are parsed once, as in a load (customer tuples, packed
 positions, short lines), and judged against the merged dimensions.
 """
@@ -22,7 +23,15 @@ from salesmart.operators.dense_keys import assign_dense_keys
 from salesmart.operators.lookups import highest_id_lookup
 from salesmart.plans.normalize import NormalizedLoad
 from salesmart.schema import LINE_KEY, StoreTables
-from salesmart.sources.store import read_table, replace_store, staging_folder, write_store
+from salesmart.sources.store import (
+    current_folder,
+    load_store,
+    new_version,
+    publish_version,
+    read_table,
+    table_path,
+    write_store,
+)
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -43,23 +52,20 @@ def _append_new(
     )
 
 
-def merge_export_batch(
-    spark: SparkSession,
-    store: StoreTables,
-    exports: DataFrame,
-    out_dir: str,
-    ledger: str,
-) -> DataFrame:
-    """Merge export lines into ``store``; write the updated store and rejects to ``out_dir``.
+def merge_export_batch(spark: SparkSession, store_dir: str, exports: DataFrame, out_dir: str) -> DataFrame:
+    """Merge export lines into the store of ``store_dir``; write the updated store and rejects to ``out_dir``.
 
-    ``ledger`` is a Parquet folder of already merged (SourceFile, LineNo)
-    keys; it is appended to only after every table is written. ``out_dir`` may
-    be the store's own folder: its tables are replaced once all new ones are
-    written. Returns the row count of each updated table.
+    Both may be the same folder. The new tables and the keys of all lines merged so far
+    (``merged_lines``) are a new version of the store in ``out_dir``: a merge that
+    stops anywhere leaves the store as it was and can be run again. Returns the row count of each updated table.
     """
     out_dir = out_dir.rstrip("/")
-    if _path_exists(spark, ledger):
-        exports = exports.join(spark.read.parquet(ledger).select(*LINE_KEY), LINE_KEY, "left_anti")
+    current = current_folder(spark, store_dir)
+    store = load_store(spark, current)
+    merged_before = None
+    if _path_exists(spark, table_path(current, "merged_lines")):
+        merged_before = spark.read.parquet(table_path(current, "merged_lines"))
+        exports = exports.join(merged_before, LINE_KEY, "left_anti")
     load = NormalizedLoad(exports)
     created = load.created
     try:
@@ -162,14 +168,16 @@ def merge_export_batch(
 
         merged = StoreTables(region=region, country=country, category=category, customer=customer,
                              product=product, order_detail=order_detail)
-        staged = staging_folder(out_dir)
-        write_store(merged.as_dict(), staged)
-        replace_store(spark, staged, out_dir)
-        load.wide.select(*LINE_KEY).write.mode("append").parquet(ledger)
+        version = new_version(spark, out_dir)
+        write_store(merged.as_dict(), version)
+        lines = load.wide.select(*LINE_KEY)
+        lines = lines if merged_before is None else merged_before.unionByName(lines)
+        lines.write.parquet(table_path(version, "merged_lines"))
+        publish_version(spark, version)
     finally:
         load.release()
     counts = [
-        read_table(spark, out_dir, name).agg(F.count(F.lit(1)).alias("Rows")).select(F.lit(name).alias("Table"), "Rows")
+        read_table(spark, version, name).agg(F.count(F.lit(1)).alias("Rows")).select(F.lit(name).alias("Table"), "Rows")
         for name in merged.as_dict()
     ]
     return reduce(DataFrame.unionByName, counts)

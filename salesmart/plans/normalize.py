@@ -40,7 +40,7 @@ from salesmart.operators.unnest import unnest_parallel_lists
 from salesmart.schema import LINE_KEY, LIST_FIELDS, LOAD_TABLE_NAMES, StoreTables
 from salesmart.session import materialize, remove_created
 from salesmart.sources.exports import is_short_line, read_wide_orders
-from salesmart.sources.store import read_table, replace_store, staging_folder, write_store
+from salesmart.sources.store import new_version, publish_version, read_table, write_store
 
 class RejectsFound(RuntimeError):
     """Raised by a load that found rejects and was not told to keep going."""
@@ -420,7 +420,7 @@ def write_load(
     rebuilt from a log again and again.
     """
     out_dir = out_dir.rstrip("/")
-    folder = out_dir if in_place else staging_folder(out_dir)
+    folder = out_dir if in_place else new_version(spark, out_dir)
     try:
         load.rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects.parquet")
         reject_count = spark.read.parquet(f"{out_dir}/rejects.parquet").count()
@@ -436,8 +436,8 @@ def write_load(
     if bad:
         raise RuntimeError(f"written store violates constraints: {[r.asDict() for r in bad]}")
     if not in_place:
-        replace_store(spark, folder, out_dir)
-    return row_counts(spark, {name: read_table(spark, out_dir, name) for name in tables})
+        publish_version(spark, folder)
+    return row_counts(spark, {name: read_table(spark, folder, name) for name in tables})
 
 
 # -------------------------------------------------- resolving against a store

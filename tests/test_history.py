@@ -103,5 +103,5 @@ def test_failed_check_leaves_the_old_store(spark, exports):
 def test_merge_into_the_stores_own_folder(spark, exports):
     folder, store = _store(spark, exports)
     lines = store.order_detail.count()
-    counts = {r.Table: r.Rows for r in merge_export_batch(spark, store, exports, folder, f"{folder}/ledger").collect()}
+    counts = {r.Table: r.Rows for r in merge_export_batch(spark, folder, exports, folder).collect()}
     assert counts["order_detail"] == 2 * lines and counts["dim_region"] == 1

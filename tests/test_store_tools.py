@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.constraints import check_constraints
 from salesmart.operators.dense_keys import assign_dense_keys
+from salesmart.plans import merge
 from salesmart.plans.merge import merge_export_batch
 from salesmart.plans.normalize import NormalizedLoad
 from salesmart.plans.store_tools import copy_store
@@ -69,8 +70,7 @@ def test_merge_adds_new_keys_above_maximum_and_reruns_add_nothing(spark):
     store = load_store(spark, folder)
     exports = read_export_table(spark, f"{folder}/order_exports.parquet")
     root = tempfile.mkdtemp(prefix="salesmart-merge-")
-    ledger = f"{root}/merged_lines.parquet"
-    first = {r.Table: r.Rows for r in merge_export_batch(spark, store, exports, f"{root}/one", ledger).collect()}
+    first = {r.Table: r.Rows for r in merge_export_batch(spark, folder, exports, f"{root}/one").collect()}
     merged = load_store(spark, f"{root}/one")
 
     # Existing rows are untouched and new IDs start above the old maximum.
@@ -89,5 +89,28 @@ def test_merge_adds_new_keys_above_maximum_and_reruns_add_nothing(spark):
     assert merged.region.select("Region").distinct().count() == merged.region.count()
     assert merged.country.select("Country", "RegionID").distinct().count() == merged.country.count()
 
-    second = {r.Table: r.Rows for r in merge_export_batch(spark, merged, exports, f"{root}/two", ledger).collect()}
+    second = {r.Table: r.Rows for r in merge_export_batch(spark, f"{root}/one", exports, f"{root}/two").collect()}
     assert second == first
+
+
+def test_a_merge_that_stops_before_its_last_step_can_be_run_again(spark, monkeypatch):
+    exports = read_export_table(spark, f"{data_dir('sf0.001')}/order_exports.parquet")
+    root = tempfile.mkdtemp(prefix="salesmart-merge-")
+    copy_store(spark, load_store(spark, data_dir("sf0.001")), root, passes=1)
+    before = load_store(spark, root).order_detail.count()
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(merge, "publish_version", stop)
+        with pytest.raises(KeyboardInterrupt):
+            merge_export_batch(spark, root, exports, root)
+    assert load_store(spark, root).order_detail.count() == before
+
+    accepted = NormalizedLoad(exports).order_positions.where(F.col("Reason").isNull()).count()
+    for _ in range(2):  # the second run finds all lines merged
+        merge_export_batch(spark, root, exports, root)
+        assert load_store(spark, root).order_detail.count() == before + accepted
+    with pytest.raises(ValueError):  # plain tables beside versions would never be read
+        copy_store(spark, load_store(spark, root), root)
