@@ -6,6 +6,9 @@ import shutil
 import tempfile
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import salesmart
 from pyspark.sql import SparkSession
 
@@ -20,3 +23,12 @@ def send_package(spark: SparkSession) -> None:
         archive = shutil.make_archive(f"{tempfile.mkdtemp(prefix='salesmart-code-')}/salesmart", "zip", root, "salesmart")
         context.addPyFile(archive)
         _sent_to.add(context.applicationId)
+
+
+def pack_vectors(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Ids in ascending order and their vectors as a matrix, from columns ``id`` and ``vector``."""
+    table = table.sort_by("id")
+    if len(pc.unique(pc.list_value_length(table["vector"]))) > 1:
+        raise ValueError("vectors have different lengths")
+    vectors = table["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    return table["id"].to_numpy().astype(np.int64), vectors.reshape(len(table), -1)
