@@ -1,7 +1,7 @@
 """A hierarchical navigable small-world graph over the vectors of one shard, for blocks of queries.
 
 Every vector is a node of the bottom layer and, with falling probability, of
-the layers above. A search walks down from the sparse top layer and keeps a
+the layers above. A search walks down from a sparse upper layer and keeps a
 beam of the nearest nodes found; it ends when the best unvisited one is
 farther than the whole beam. All queries of a block take their steps together,
 as array operations. Vectors have unit length; nearness is their product.
@@ -13,6 +13,8 @@ import numpy as np
 
 LINKS = 16
 BATCH = 256
+#: Most nodes of the layer in which a search begins.
+ENTRIES = 1024
 
 
 def _spread(vectors: np.ndarray, of: np.ndarray, near: np.ndarray, count: int) -> np.ndarray:
@@ -83,10 +85,16 @@ class GraphIndex:
         return self._descend(self.vectors[new], layer)
 
     def _descend(self, queries: np.ndarray, layer: int) -> np.ndarray:
-        """Nodes to start from in ``layer``: the nearest of the layers above."""
-        top = np.flatnonzero(self.levels >= len(self.links) - 1)[:1]
-        at = np.repeat(top, len(queries))[:, None]
-        for above in range(len(self.links) - 1, layer, -1):
+        """Nodes to start from in ``layer``: the nearest of the layers above.
+
+        The widest of those with at most ``ENTRIES`` nodes is compared as a whole. So a
+        large group of near copies, whose links hardly lead out or in, has a way in.
+        """
+        sizes = [np.count_nonzero(self.levels >= above) for above in range(len(self.links))]
+        first = next((above for above in range(layer + 1, len(self.links)) if sizes[above] <= ENTRIES), len(self.links) - 1)
+        nodes = np.flatnonzero(self.levels >= first)[:ENTRIES]
+        at = nodes[np.argsort(-(queries @ self.vectors[nodes].T), axis=1, kind="stable")[:, :4]]
+        for above in range(first - 1, layer, -1):
             at = self._walk(above, queries, at, 4)[0][:, :4]
             at = np.where(at < 0, at[:, :1], at)
         return at
@@ -131,7 +139,7 @@ class GraphIndex:
             rest = []
             for start in range(0, len(open_), BATCH):
                 rows = open_[start : start + BATCH]
-                if 4 * beam >= len(self.vectors):
+                if 8 * beam >= len(self.vectors):  # comparing all is faster by then
                     query, node = np.nonzero(queries[rows] @ self.vectors.T >= least)
                 else:
                     ids, near = self._walk(0, queries[rows], self._descend(queries[rows], 0), beam)
