@@ -171,18 +171,21 @@ def _index(folder: str, shard: int) -> ShardIndex:
         return ShardIndex.unpacked(file.read())
 
 
-def read_token_shards(spark: SparkSession, folder: str, keys: DataFrame, width: int = 2) -> DataFrame:
+def read_token_shards(spark: SparkSession, folder: str, keys: DataFrame) -> DataFrame:
     """(key, copy, start, ids) of all documents of ``keys`` (key, shard), read through the shards' indexes.
 
     ``ids`` are packed little-endian 32-bit integers; ``start`` counts the ids
     of all documents before this one; ``copy`` numbers documents of one key.
-    ``width`` is the number of bytes of an id in the files. Keys that a shard
-    does not hold return no row; the null key returns the documents without one.
+    Keys that a shard does not hold return no row; the null key returns the
+    documents without one.
     """
     send_package(spark)
     store, path = _place(folder)
     files = store.get_file_info(pyarrow.fs.FileSelector(path))
-    sizes = {int(x.base_name[:-4]): x.size // width for x in files if x.base_name.endswith(".ids") and "-" not in x.base_name}
+    sizes = {int(x.base_name[:-4]): x.size for x in files if x.base_name.endswith(".ids") and "-" not in x.base_name}
+    # Large vocabularies have wider ids; an index knows how many its file holds.
+    width = next((size // int(_index(folder, shard).starts[-1]) for shard, size in sizes.items()), 2)
+    sizes = {shard: size // width for shard, size in sizes.items()}
     before = dict(zip(sorted(sizes), np.cumsum([0, *(sizes[i] for i in sorted(sizes))]).tolist(), strict=False))
     stored = np.dtype(f"<u{width}")
 

@@ -18,7 +18,7 @@ from salesmart.llm.repeated_passages import COVER, PERIOD, remove_repeated_passa
 from salesmart.llm.similar_documents import group_similar_documents
 from salesmart.llm.similar_vectors import group_similar_vectors
 from salesmart.llm.source_mix import BLOCK, draw_slots, mix_sources, mixed_documents, source_targets, word_count
-from salesmart.llm.token_shards import PerfectHash, read_token_shards, write_token_shards
+from salesmart.llm.token_shards import PerfectHash, ShardIndex, read_token_shards, write_token_shards
 from salesmart.llm.top_inner_products import top_inner_products
 
 SCHEMA = "doc_id long, text string, source string, chunk string, n_words string, row string, size string"
@@ -101,6 +101,15 @@ def test_token_shards_round_trip(spark, docs, texts, tmp_path):
         at += len(row.ids) // 4
 
 
+def test_shards_of_a_large_vocabulary_are_read_with_its_wide_ids(spark, tmp_path):
+    ids = np.array([70_000, 0, 5, 131_072, 0], "<u4")
+    (tmp_path / "000000.ids").write_bytes(ids.tobytes())
+    (tmp_path / "000000.index").write_bytes(ShardIndex.of(np.array([3, 8]), 0, np.array([0, 2, 5])).packed())
+    keys = spark.createDataFrame([(8, 0), (3, 0)], "key long, shard long")
+    got = {r.key: (r.start, np.frombuffer(r.ids, "<u4").tolist()) for r in read_token_shards(spark, tmp_path.as_uri(), keys).collect()}
+    assert got == {3: (0, [70_000, 0]), 8: (2, [5, 131_072, 0])}
+
+
 def test_perfect_hash_gives_each_key_its_own_slot():
     keys = np.unique(np.random.default_rng(1).integers(-(2**62), 2**62, 5000))
     assert sorted(PerfectHash.of(keys).slots(keys)) == list(range(len(keys)))
