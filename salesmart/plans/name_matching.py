@@ -10,7 +10,7 @@ therefore limited, however long it is.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.text import store_name_key
@@ -21,10 +21,10 @@ from salesmart.schema import StoreTables
 INDEXED, MOST_EDITS = 20, 2
 
 
-def _shortened(name: str) -> Column:
-    """Hashes of a name's beginning without any two, any one and none of its characters."""
-    text = F.substring(name, 1, INDEXED)
-    size = F.length(text)
+def _keyed(names: DataFrame) -> DataFrame:
+    """Each name with each of its keys: hashes of its beginning without any two, any one and none of its characters."""
+    name = names.columns[0]
+    text, size = F.col("_text"), F.length("_text")
     # Places past the end leave nothing out.
     without = F.transform(
         F.sequence(F.lit(1), size + 1),
@@ -35,7 +35,8 @@ def _shortened(name: str) -> Column:
             ),
         ),
     )
-    return F.array_distinct(F.flatten(without))
+    beginnings = names.select(name, F.substring(F.lower(name), 1, INDEXED).alias("_text"))
+    return beginnings.select(name, F.explode(F.array_distinct(F.flatten(without))).alias("_key"))
 
 
 def close_names(names: DataFrame, others: DataFrame) -> DataFrame:
@@ -44,13 +45,12 @@ def close_names(names: DataFrame, others: DataFrame) -> DataFrame:
     Distance counts inserted, deleted and replaced characters after lower-casing.
     Names without another within two edits are left out; all ties stay.
     """
-    new = names.select("Name", F.lower("Name").alias("_new")).withColumn("_key", F.explode(_shortened("_new")))
-    old = others.select("StoreName", F.lower("StoreName").alias("_old")).withColumn("_key", F.explode(_shortened("_old")))
-    edits = F.levenshtein("_new", "_old", MOST_EDITS).cast("bigint")
-    pairs = new.join(old, "_key").select("Name", "StoreName", "_new", "_old").distinct()
-    near = pairs.select("Name", "StoreName", edits.alias("Distance")).where("Distance >= 0")
-    least = near.groupBy("Name").agg(F.min("Distance").alias("Distance"))
-    return near.join(least, ["Name", "Distance"], "left_semi").select("Name", "StoreName", "Distance")
+    # A name has some 200 keys, so neither side's keys are held whole: both are shuffled and merged.
+    new, old = _keyed(names.select("Name")), _keyed(others.select("StoreName"))
+    edits = F.levenshtein(F.lower("Name"), F.lower("StoreName"), MOST_EDITS).cast("bigint")
+    near = new.join(old.hint("merge"), "_key").select("Name", "StoreName", edits.alias("Distance")).where("Distance >= 0").distinct()
+    least = F.min("Distance").over(Window.partitionBy("Name"))
+    return near.withColumn("_least", least).where("Distance = _least").drop("_least")
 
 
 def match_new_customers(wide: DataFrame, store: StoreTables) -> DataFrame:

@@ -51,6 +51,12 @@ def test_close_names_are_those_of_a_full_comparison(spark):
     assert close_names(frames[0], frames[1].limit(0)).count() == 0
 
 
+def test_close_names_hold_no_whole_side_in_memory(spark, capsys):
+    names = spark.createDataFrame([("Ann Lee",)], "Name string")
+    close_names(names, names.withColumnRenamed("Name", "StoreName")).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 @pytest.fixture(scope="module")
 def store(spark):
     """A small store whose order lines repeat and point to missing customers and products now and then."""
