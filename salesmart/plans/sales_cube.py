@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from salesmart.schema import StoreTables
 
 #: Two to this power registers a sketch: 16 KB at most, and an error of 0.8% on average.
 SKETCH_SIZE = 14
+#: Order lines that one task sums at a time, so that its memory does not grow with the store.
+LINES_PER_TASK = 500_000
 
 
 def sales_cube(store: StoreTables) -> DataFrame:
@@ -23,17 +27,26 @@ def sales_cube(store: StoreTables) -> DataFrame:
     """
     period = [F.year("OrderDate").cast("bigint").alias("Year"), F.quarter("OrderDate").cast("bigint").alias("Quarter")]
     names = store.category.select("ProductCategoryID", "ProductCategory")
-    lines = product_quantities(store, "CustomerID", *period).join(names, "ProductCategoryID").join(customer_geography(store), "CustomerID")
-    per_customer = lines.groupBy("Region", "ProductCategory", "Year", "Quarter", "CustomerID").agg(
-        F.sum("_lines").alias("_lines"), F.sum("_qty").alias("_qty"), F.sum(AMOUNT).alias(AMOUNT)
-    )
+    tasks = store.order_detail.count() // LINES_PER_TASK + 1
+    # By product too, as one customer can have a large share of all lines.
+    spread = replace(store, order_detail=store.order_detail.repartition(tasks, "CustomerID", "ProductID"))
+    lines = product_quantities(spread, "CustomerID", *period).join(names, "ProductCategoryID").join(customer_geography(store), "CustomerID")
     keys = ["Region", "ProductCategory", "Year", "Quarter"]
+    sums = [F.sum("_lines").alias("_lines"), F.sum("_qty").alias("_qty"), F.sum(AMOUNT).alias(AMOUNT)]
+    # Only a customer's few sums meet in one task; there they are counted once for each subtotal.
+    per_customer = lines.repartition(tasks, *keys, "CustomerID").groupBy(*keys, "CustomerID").agg(*sums).repartition(tasks, "CustomerID")
     times = [["Year", "Quarter"], ["Year"], []]
     sets = [[*region, *category, *time] for region in (["Region"], []) for category in (["ProductCategory"], []) for time in times]
-    return per_customer.groupingSets([[F.col(c) for c in columns] for columns in sets], *keys).agg(
+    subtotals = F.array(*[
+        F.struct(F.lit(i).alias("_set"), *[(F.col(c) if c in columns else F.lit(None).cast(per_customer.schema[c].dataType)).alias(c) for c in keys])
+        for i, columns in enumerate(sets)
+    ])
+    rows = per_customer.select("CustomerID", "_lines", "_qty", AMOUNT, F.explode(subtotals).alias("_row"))
+    rows = rows.select("CustomerID", "_lines", "_qty", AMOUNT, "_row.*")
+    return rows.groupBy("_set", *keys, "CustomerID").agg(*sums).groupBy("_set", *keys).agg(
         F.sum("_lines").cast("bigint").alias("Lines"), F.sum("_qty").cast("bigint").alias("Quantity"),
-        rounded(F.sum(AMOUNT), 2).alias("Sales"), F.countDistinct("CustomerID").alias("Customers"),
-    )
+        rounded(F.sum(AMOUNT), 2).alias("Sales"), F.count("CustomerID").alias("Customers"),
+    ).drop("_set")
 
 
 def write_month_sketches(spark: SparkSession, orders: DataFrame, folder: str) -> None:

@@ -239,3 +239,12 @@ def test_silence_alerts_do_not_depend_on_batches(spark, parts):
     assert len(expected) > 3
     found = [tuple(row) for row in found.collect()]
     assert len(found) == len(set(found)) and set(found) == expected
+
+
+def test_subtotals_use_more_tasks_for_more_order_lines(store, monkeypatch, capsys):
+    expected = Counter(map(tuple, C.sales_cube(store).collect()))
+    monkeypatch.setattr(C, "LINES_PER_TASK", 70)
+    cube = C.sales_cube(store)
+    cube.explain()
+    assert f", {store.order_detail.count() // 70 + 1}), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert Counter(map(tuple, cube.collect())) == expected
