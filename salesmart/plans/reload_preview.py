@@ -17,6 +17,8 @@ from salesmart.schema import StoreTables
 from salesmart.session import materialize, remove_created
 from salesmart.sources.store import table_path
 
+#: Rows of both stores that one task compares, so that its memory does not grow with them.
+ROWS_PER_TASK = 1_000_000
 #: Foreign keys of each table and the table that they point to, parents first.
 REFERENCES = {
     "dim_region": {},
@@ -71,8 +73,10 @@ def preview_reload(spark: SparkSession, store: StoreTables, rebuilt: StoreTables
                 F.lit(1 if side == "Old" else -1).alias("_side"),
             ))
         more = F.sum("_side")
+        rows = store.as_dict()[name].count()
+        tasks = (rows + rebuilt.as_dict()[name].count()) // ROWS_PER_TASK + 1
         changed = (
-            sides[0].unionByName(sides[1]).groupBy("_content", "_alone")
+            sides[0].unionByName(sides[1]).repartition(tasks, "_content", "_alone").groupBy("_content", "_alone")
             .agg(F.greatest(more, F.lit(0)).alias("Removed"), F.greatest(-more, F.lit(0)).alias("Added"),
                  F.first("Old", ignorenulls=True).alias("Old"), F.first("New", ignorenulls=True).alias("New"))
             .where("Removed > 0 OR Added > 0").drop("_content", "_alone")
@@ -80,6 +84,6 @@ def preview_reload(spark: SparkSession, store: StoreTables, rebuilt: StoreTables
         changed.write.mode("overwrite").parquet(table_path(folder, name))
         written = spark.read.schema(changed.schema).parquet(table_path(folder, name))
         removed, added = written.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("Removed", "Added")]).first()
-        counts.append((name, store.as_dict()[name].count() - removed, removed, added))
+        counts.append((name, rows - removed, removed, added))
     remove_created(spark, created)
     return spark.createDataFrame(counts, "Table string, Same bigint, Removed bigint, Added bigint")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from salesmart.plans import reload_preview
 from salesmart.plans.reload_preview import preview_reload
 from salesmart.schema import STORE_SCHEMAS, StoreTables
 from salesmart.sources.store import run_sql
@@ -40,6 +41,15 @@ def test_rows_are_matched_by_content_one_to_one(spark, tmp_path):
     assert [(row.Table, row.Same, row.Removed, row.Added) for row in again] == [("order_detail", 5, 1, 1)]
 
 
+def test_more_rows_are_compared_in_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(reload_preview, "ROWS_PER_TASK", 5)
+    products = [(i, f"tea {i}", 2.5) for i in range(1, 41)]
+    old, new = _store(spark, 0, products, []), _store(spark, 70, products[:1], [])
+    found = {row.Table: (row.Same, row.Removed, row.Added) for row in preview_reload(spark, old, new, str(tmp_path)).collect()}
+    assert found["dim_product"] == (1, 39, 0)
+    assert len(list((tmp_path / "dim_product.parquet").glob("part-*"))) > 4
+
+
 def test_sql_with_a_bound_value(spark):
     store = _store(spark, 0, [(1, "mint", 2.5)], [(1, 1, 1, 3), (2, 2, 1, 4)])
     sql = "SELECT sum(QuantityOrdered) AS n FROM order_detail WHERE CustomerID = :customer"
