@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from salesmart.plans import sales_cube as C
 from salesmart.plans.name_matching import close_names
 from salesmart.plans.patterns import category_paths, product_sets
-from salesmart.plans.recommendations import product_recommendations
+from salesmart.plans.recommendations import best_of_head, product_recommendations
 from salesmart.plans.trend_breaks import sales_trend_breaks
 from salesmart.schema import EXPORT_SCHEMA, STORE_SCHEMAS, StoreTables
 from salesmart.streaming.silent_customers import silent_customers_stream
@@ -112,6 +112,40 @@ def test_recommendations_are_new_products_ranked_without_gaps(spark, store):
     assert product_recommendations(orders, dt.date(2000, 1, 1)).count() == 0
 
 
+def test_recommendations_are_the_best_of_the_whole_catalogue(spark):
+    draw = random.Random(8)
+    # Made-up vectors; the first customer has bought the longest ones, the second nearly everything.
+    items = [(i, [draw.gauss(0, 1) * 50 / (50 + i) for _ in range(4)]) for i in range(1, 1201)]
+    bought = {1: set(range(1, 400)), 2: set(range(1, 1199))} | {c: {draw.randint(1, 1200) for _ in range(30)} for c in range(3, 90)}
+    tastes = [(c, [draw.gauss(0, 1) for _ in range(4)], sorted(owned)) for c, owned in bought.items()]
+    frames = (
+        spark.createDataFrame(tastes, "_customer int, features array<float>, _products array<int>").coalesce(1),
+        spark.createDataFrame(items, "id int, features array<float>"),
+    )
+    expected = {}
+    for customer, taste, owned in frames[0].collect():
+        scores = {row.id: sum(x * y for x, y in zip(taste, row.features, strict=True)) for row in frames[1].collect() if row.id not in owned}
+        expected[customer] = set(sorted(scores, key=scores.get)[-5:])
+    for head in (600, 1200, 5000):
+        found = defaultdict(set)
+        for row in best_of_head(*frames, 5, head).collect():
+            found[row._customer].add(row._product)
+        # Who needs more than the head is marked, all others have their best products.
+        assert found[2] == ({None} if head == 600 else expected[2])
+        assert all(products in ({None}, expected[customer]) for customer, products in found.items()) and len(found) == len(bought)
+        assert sum(products == {None} for products in found.values()) < (20 if head == 600 else 1)
+
+
+def test_recommendations_do_not_depend_on_the_products_held(spark, store):
+    cut = dt.date(2024, 3, 1)
+    whole, few = (
+        {(row.CustomerID, row.Rank): (row.ProductID, round(row.Score, 4)) for row in product_recommendations(store.order_detail, cut, 3, head).collect()}
+        for head in (1000, 4)
+    )
+    assert whole.keys() == few.keys()
+    assert all(abs(whole[key][1] - few[key][1]) < 1e-3 for key in whole)
+
+
 def test_product_sets_are_those_of_counting_every_combination(store):
     baskets = defaultdict(set)
     for line in store.order_detail.collect():
