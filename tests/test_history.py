@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
 import pytest
 
@@ -75,6 +76,8 @@ def test_raw_files_with_any_line_end_and_blank_lines(spark):
     files = spark.createDataFrame([(t,) for t in texts], "Content string")
     folder = tempfile.mkdtemp(prefix="salesmart-files-") + "/new"
     write_export_files(files, folder)
+    # One folder to list, however many files.
+    assert not [x for x in Path(folder).iterdir() if x.is_dir()] and len(list(Path(folder).glob("*.txt"))) >= len(texts)
     load = N.NormalizedLoad(read_export_files(spark, folder))
     assert load.order_detail.count() == 3
     assert [r.Reason for r in load.rejects.collect()] == ["short_line"] * 3
