@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.chunks import Words, buckets_of, distinct, in_chunks, ordered_rows, sizes_of
+from salesmart.llm.chunks import Words, buckets_of, distinct, in_chunks, ordered_rows, ranked, sizes_of
 from salesmart.session import materialize
 
 #: Bytes of the longest context.
@@ -53,10 +53,10 @@ def normal_text(text: bytes) -> bytes:
 
 def byte_strings(texts: list[bytes], order: int) -> np.ndarray:
     """For every byte, it and the ``order`` bytes before it as one integer; texts start after line feeds."""
-    joined = np.frombuffer(b"".join([b"\n" * order + text for text in texts]), np.uint8)
-    packed = np.zeros(max(len(joined) - order, 0), np.uint64)
-    for i in range(order + 1):
-        packed = (packed << np.uint64(8)) | joined[i : i + len(packed)]
+    joined = b"".join([b"\n" * order + text for text in texts])
+    # Eight bytes are read from every position on; those after the string are shifted out.
+    eight = np.ndarray(max(len(joined) - order, 0), ">u8", joined + bytes(8), strides=(1,))
+    packed = eight.astype(np.uint64) >> np.uint64(8 * (7 - order))
     lengths = np.array([len(text) for text in texts])
     real = np.ones(len(packed), bool)
     # Between two texts lie the line feeds that open the second.
@@ -75,10 +75,19 @@ def _slices(texts: list[bytes]) -> Iterator[slice]:
             start, size = i + 1, 0
 
 
-def _distinct_strings(texts: list[bytes]) -> np.ndarray:
-    """The different byte strings of all texts in ascending order."""
-    parts = [distinct(byte_strings(texts[part], ORDER)) for part in _slices(texts)]
-    return distinct(np.concatenate(parts)) if parts else np.empty(0, np.uint64)
+def _counted_strings(texts: list[bytes], learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different byte strings of all texts in ascending order, and their counts in the learned ones."""
+    parts = []
+    for learn in (True, False):
+        group = [text for text, own in zip(texts, learned, strict=True) if own == learn]
+        for part in _slices(group):
+            grams, counts = np.unique(byte_strings(group[part], ORDER), return_counts=True)
+            parts.append((grams, counts.astype(np.uint32) * np.uint32(learn)))
+    every = distinct(np.concatenate([grams for grams, _ in parts]))
+    total = np.zeros(len(every), np.uint32)
+    for grams, counts in parts:
+        total[np.searchsorted(every, grams)] += counts
+    return every, total
 
 
 def _columns(keys: np.ndarray) -> bytes:
@@ -93,7 +102,8 @@ def _keys(packed: bytes) -> np.ndarray:
 def _home(grams: np.ndarray, buckets: int) -> np.ndarray:
     """Bucket of each byte string: by the last three bytes of its context."""
     last = (grams >> np.uint64(8)) & np.uint64(0xFFFFFF)
-    return buckets_of(last * np.uint64(0x9E3779B97F4A7C15), buckets)
+    # Numpy sorts by small integers in linear time.
+    return buckets_of(last * np.uint64(0x9E3779B97F4A7C15), buckets).astype(np.min_scalar_type(buckets))
 
 
 class ContextLevel:
@@ -140,11 +150,11 @@ def _even(grams: np.ndarray) -> np.ndarray:
 
 def _answer(short: tuple[np.ndarray, np.ndarray]):
     def answer(table: pa.Table) -> pa.Table:
-        def summed(keys: list[np.ndarray], counts: str) -> tuple[np.ndarray, np.ndarray]:
-            every = np.concatenate(keys)
+        def summed(sent: list[np.ndarray], counts: str) -> tuple[np.ndarray, np.ndarray]:
+            every = np.concatenate(sent)
             known = np.concatenate([np.frombuffer(x, np.uint32) for x in table[counts].to_pylist()])
-            distinct, place = np.unique(every[known > 0], return_inverse=True)
-            return distinct, np.bincount(place, known[known > 0], minlength=len(distinct)).astype(np.int64)
+            keys, place = ranked(every[known > 0])
+            return keys, np.bincount(place, known[known > 0], minlength=len(keys)).astype(np.int64)
 
         words = [_keys(x) for x in table["words"].to_pylist()]
         known, counts = summed(words, "word_counts")
@@ -194,19 +204,14 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
         texts = [normal_text(text) for text in texts]
         return found, texts, learned
 
-    def add_counts(counts: np.ndarray, keys: np.ndarray, values: np.ndarray) -> None:
-        own, times = np.unique(values, return_counts=True)
-        counts[np.searchsorted(keys, own)] += times.astype(np.uint32)
-
     def ask(key: tuple, table: pa.Table) -> pa.Table:
         _, texts, learned = texts_of(table)
         words = Words.of(texts)
-        keys, grams = distinct(words.hashes), _distinct_strings(texts)
-        counts, gram_counts = np.zeros(len(keys), np.uint32), np.zeros(len(grams), np.uint32)
-        add_counts(counts, keys, words.hashes[np.repeat(learned, words.lengths)])
-        to_learn = [text for text, own in zip(texts, learned, strict=True) if own]
-        for part in _slices(to_learn):
-            add_counts(gram_counts, grams, byte_strings(to_learn[part], ORDER))
+        keys = distinct(words.hashes)
+        own, times = np.unique(words.hashes[np.repeat(learned, words.lengths)], return_counts=True)
+        counts = np.zeros(len(keys), np.uint32)
+        counts[np.searchsorted(keys, own)] = times
+        grams, gram_counts = _counted_strings(texts, learned)
         home = _home(grams, buckets)
         order = np.argsort(home, kind="stable")
         grams, gram_counts = grams[order], gram_counts[order]
@@ -227,17 +232,17 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
             return pa.table([one, one, one, one.cast(pa.bool_()), one.cast(pa.float64()), one.cast(pa.float64()), pa.array([sum(answers["types"].to_pylist())])], names=_score_names)
         words = Words.of(texts)
         known = np.concatenate([np.frombuffer(x, np.uint32) for x in answers["word_counts"].to_pylist()])
-        known = known[np.unique(words.hashes, return_inverse=True)[1]].astype(np.int64)
+        known = known[ranked(words.hashes)[1]].astype(np.int64)
         logs = np.concatenate([np.frombuffer(x, np.int16) for x in answers["gram_logs"].to_pylist()])
-        grams = _distinct_strings(texts)
+        parts = [(texts[part], *ranked(byte_strings(texts[part], ORDER))) for part in _slices(texts)]
+        grams = distinct(np.concatenate([own for _, own, _ in parts]))
         by_gram = np.empty(len(grams), np.int16)
         by_gram[np.argsort(_home(grams, buckets), kind="stable")] = logs
         sums = []
-        for part in _slices(texts):
-            sizes = np.array([len(x) for x in texts[part]])
-            encoded = pa.array(byte_strings(texts[part], ORDER)).dictionary_encode()
-            by_place = by_gram[np.searchsorted(grams, encoded.dictionary.to_numpy())]
-            sums.append(np.add.reduceat(by_place[encoded.indices.to_numpy()], np.cumsum(sizes) - sizes, dtype=np.int64))
+        for part, own, places in parts:
+            sizes = np.array([len(x) for x in part])
+            by_place = by_gram[np.searchsorted(grams, own)]
+            sums.append(np.add.reduceat(by_place[places], np.cumsum(sizes) - sizes, dtype=np.int64))
         doc = np.repeat(np.arange(len(texts)), words.lengths)
         values = {
             "id": pc.struct_field(found, "id"), "n_tokens": words.lengths + 1, "n_known": np.bincount(doc, known > 0, len(texts)).astype(np.int64),

@@ -52,6 +52,24 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[new]
 
 
+def ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different 64-bit values in ascending order, and the place of each value among them.
+
+    Each half of a value is sorted in one integer with its position, the lower half first: two plain sorts
+    take less time than the indirect one of ``np.unique``. Holds for up to 2**32 values.
+    """
+    half, low = np.uint64(32), np.uint64(0xFFFFFFFF)
+    position = np.arange(len(values), dtype=np.uint64)
+    order = (np.sort(values << half | position) & low).view(np.int64)
+    order = order[(np.sort(values[order] & ~low | position) & low).view(np.int64)]
+    values = values[order]
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    places = np.empty(len(values), np.uint32)
+    places[order] = np.cumsum(new, dtype=np.uint32) - np.uint32(1)
+    return values[new], places
+
+
 def in_chunks(df: DataFrame, id_col: str, chunks: int) -> DataFrame:
     """(chunk, row): whole rows as one struct, so that no input column can clash with ours."""
     send_package(df.sparkSession)
