@@ -9,6 +9,7 @@ import pytest
 
 from salesmart.plans import normalize as N
 from salesmart.plans import normalize_sql as Q
+from salesmart.schema import EXPORT_SCHEMA
 from salesmart.session import checkpoint_root
 from salesmart.sources.exports import read_export_table
 from salesmart.sources.store import load_store
@@ -45,3 +46,12 @@ def test_load_stops_before_writing_when_rejects_exist(spark):
     with pytest.raises(N.RejectsFound):
         N.normalize_exports(spark, exports, out)
     assert sorted(os.listdir(out)) == ["rejects.parquet"]
+
+
+def test_name_key_is_computed_once_per_line(spark, monkeypatch):
+    monkeypatch.setattr(N, "materialize", lambda df, created=None: df)
+    line = ("a.tsv", 2, None, "Ann Lee", "Road 1", "Oslo", "Norway", "North", "Pen;Ink", "Desk;Desk", "D;D", "1.5;2", "3;4", "20240101;20240102")
+    positions = N.NormalizedLoad(spark.createDataFrame([line], EXPORT_SCHEMA)).positions
+    assert [(r._name_key, r.Position, r.ProductName) for r in positions.collect()] == [("Ann Lee", 1, "Pen"), ("Ann Lee", 2, "Ink")]
+    after, before = positions._jdf.queryExecution().optimizedPlan().toString().split("Generate", 1)
+    assert "regexp_extract_all" in before and "regexp_extract_all" not in after
