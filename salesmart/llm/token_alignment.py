@@ -23,7 +23,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +34,12 @@ from pyspark.sql import types as T
 from salesmart.llm.word_table import WordTable
 from salesmart.llm.workers import send_package
 
-ROWS = 500
+#: Texts handled at a time: their words and new tokens stand in a worker's memory beside its tokenizers and known words.
+ROWS = 100
 #: New words after which a worker forgets the alignment of those it has not met for long.
 MOST_WORDS = 80_000
+#: New words that are encoded as one text.
+TOGETHER = 100
 _LINKS = [T.StructField(name, T.ArrayType(T.IntegerType())) for name in ("same", "first", "second")]
 _COUNTS = [T.StructField(name, T.LongType()) for name in ("n_a", "n_b", "n_groups")]
 
@@ -83,37 +86,53 @@ class Aligner:
         self.digits = np.frombuffer(b"".join(b"%-8d" % i for i in range(max(map(len, self.lengths)))), np.uint8).reshape(-1, 8)
         self.widths = np.count_nonzero(self.digits != ord(" "), axis=1)
 
+    def _encode(self, texts: list[str]) -> list[tuple[list[int], list[int]] | None]:
+        """Both sides' ids of each text; None for one that a side does not give back byte by byte."""
+        sides = (
+            [found.ids for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)],
+            # The second model adds a space before every text; behind a line feed, which no piece contains, words are as inside a text.
+            [ids[2:] for ids in self._model.encode(["\n" + text for text in texts], num_threads=1)],
+        )
+        return [
+            (a, b) if b"".join(map(self.first.__getitem__, a)) == text.encode() == b"".join(map(self.second.__getitem__, b)) else None
+            for text, a, b in zip(texts, *sides, strict=True)
+        ]
+
     def _align(self, words: list[str]) -> list[tuple[bytes, bytes] | None]:
         """Of each word its groups as text, and a packed row (first id, second id, ids in the group on both sides) for each link.
 
-        None for a word that one side does not give back byte by byte.
+        None for a word that one side does not give back byte by byte. Words
+        are encoded many in a row, which takes less time than one by one.
         """
         if not words:
             return []
-        # The second model adds a space before every text; behind a line feed, which no piece contains, words are as inside a text.
-        sides = (
-            [found.ids for found in self._tokenizer.encode_batch(words, add_special_tokens=False)],
-            [ids[2:] for ids in self._model.encode(["\n" + word for word in words], num_threads=1)],
-        )
-        whole = [
-            all(b"".join(map(tokens.__getitem__, ids)) == word.encode() for tokens, ids in ((self.first, a), (self.second, b)))
-            for word, a, b in zip(words, *sides, strict=True)
-        ]
-        sides = [[ids if right else [] for ids, right in zip(side, whole, strict=True)] for side in sides]
-        sizes = np.array([len(x) for x in sides[0]], np.int64)
-        ids = tuple(np.array(list(chain.from_iterable(side)), np.int32) for side in sides)
+        # White space at the end of a word would run into that of the next one, so such a word ends its row.
+        stops = {i for i, word in enumerate(words, 1) if word[-1].isspace()}
+        rows = [words[i:j] for i, j in pairwise(sorted({0, len(words), *range(0, len(words), TOGETHER), *stops}))]
+        encoded = self._encode(["".join(row) for row in rows])
+        # A word that is not given back spoils its row, whose words are then encoded one by one.
+        single = iter(self._encode([word for row, ids in zip(rows, encoded, strict=True) if not ids for word in row]))
+        found, sizes = [], []
+        for row, ids in zip(rows, encoded, strict=True):
+            if ids:
+                found.append(ids)
+                sizes += [len(word.encode()) for word in row]
+            else:
+                alone = list(islice(single, len(row)))
+                found += filter(None, alone)
+                sizes += [len(word.encode()) if ids else 0 for word, ids in zip(row, alone, strict=True)]
+        ids = tuple(np.array(list(chain.from_iterable(part[side] for part in found)), np.int32) for side in (0, 1))
         # Both sides cover the same bytes of each word, so ends can be compared across all words.
         ends = [np.cumsum(self.lengths[side][ids[side]]) for side in (0, 1)]
         last = tuple(np.isin(ends[side], ends[1 - side], assume_unique=True) for side in (0, 1))
         at = [np.flatnonzero(x) for x in last]
         links = np.stack([ids[0][at[0]], ids[1][at[1]], *(np.diff(x, prepend=-1) for x in at)], axis=1).astype(np.int32)
         text, places = self.groups_text(ids, last)
-        groups = np.bincount(np.repeat(np.arange(len(words)), sizes)[at[0]], minlength=len(words))
-        until = np.concatenate([[0], np.cumsum(groups)])
+        until = np.searchsorted(ends[0][at[0]], np.cumsum([0, *sizes]), "right")
         packed, width = links.tobytes(), 4 * links.shape[1]
         written = np.concatenate([[0], places])[until].tolist()
         until = (until * width).tolist()
-        return [(text[written[i] : written[i + 1]], packed[until[i] : until[i + 1]]) if right else None for i, right in enumerate(whole)]
+        return [(text[written[i] : written[i + 1]], packed[until[i] : until[i + 1]]) if size else None for i, size in enumerate(sizes)]
 
     def groups_text(self, ids: tuple[np.ndarray, np.ndarray], last: tuple[np.ndarray, np.ndarray]) -> tuple[bytes, np.ndarray]:
         """All groups as ``a1,a2|b1;a3|b2``, and how many characters go up to the end of each, its sign included."""

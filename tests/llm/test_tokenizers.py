@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 
 from salesmart.llm.byte_pairs import SPLIT, BytePairs, byte_pairs, encode_by_ranks
-from salesmart.llm.token_alignment import align_texts, count_links, rate_links
+from salesmart.llm.token_alignment import Aligner, align_texts, count_links, rate_links
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 RANKS, BYTES, PIECES = (os.path.join(FOLDER, name) for name in ("byte_bpe_50k.tiktoken", "byte_bpe_50k.json", "piece_bpe_32k.model"))
@@ -112,6 +112,28 @@ def test_alignment_of_no_rows(docs):
     assert rate_links(aligned, count_links(aligned, BYTES, PIECES)).count() == 0
 
 
+def test_new_words_are_encoded_in_rows_as_they_are_alone():
+    model, sent = Aligner(BYTES, PIECES), []
+    library = model._model
+
+    class Listening:
+        def encode(self, texts, **options):
+            sent.extend(texts)
+            return library.encode(texts, **options)
+
+    model._model = Listening()
+    plain = [f" word{i}," for i in range(2000)]
+    found = model.words(plain)
+    assert len(sent) < 100
+    # Made-up words that the second model does not give back, or that end in white space.
+    odd = [" a▁", " ▁", " b \t", "  ", "\n c", " 🙂\x1c", "\n", " d"]
+    mixed = model.words([*odd, *(f" other{i}" for i in range(200))])[: len(odd)]
+    one_by_one = Aligner(BYTES, PIECES)
+    assert found[::50] == [one_by_one.words([word])[0] for word in plain[::50]]
+    assert mixed == [one_by_one.words([word])[0] for word in odd]
+    assert mixed[0] == [None] and None not in mixed[-1]
+
+
 def test_words_are_the_same_after_the_table_was_full(monkeypatch):
     from salesmart.llm import pieces
 
